@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donata.operators import landing, quality, ranking, sketches, taxonomy, timeseries, totals
 from donata.operators.profile import profile_columns as _profile
+from donata.plans import storage
+from donata.plans.report_job import run_donation_report
+from donata.plans.workspace import fresh_dir
 from donata.sources.json_lines import landed_records
 from donata.sources.json_lines import read_json_declared as _read_json_declared
 from donata.sources.tables import read_donations, read_landing, read_taxonomy, table_path
@@ -287,3 +290,40 @@ def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records of the landing log with their location."""
     return landed_records(landing_lines(spark, tables_dir))
+
+
+# Jobs that write ----------------------------------------------------------
+#
+# These store their output in a new folder under the session's shared
+# checkpoint folder and return what was stored, read back from storage.
+
+
+def write_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.write_hourly_totals(
+        donations(spark, tables_dir), fresh_dir(spark, "hourly-totals")
+    )
+
+
+def export_category_totals_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.export_category_totals_json(
+        donations(spark, tables_dir), fresh_dir(spark, "category-totals-json")
+    )
+
+
+def ingest_donation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "ingest")
+    return storage.ingest_donation_json(
+        landing_lines(spark, tables_dir), f"{root}/donations", f"{root}/quarantine"
+    )
+
+
+def hourly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return storage.upsert_hourly_totals(
+        landing_lines(spark, tables_dir), fresh_dir(spark, "hourly-upsert")
+    )
+
+
+def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_donation_report(
+        spark, landing_lines(spark, tables_dir), fresh_dir(spark, "donation-report")
+    )

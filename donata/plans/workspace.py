@@ -2,29 +2,46 @@
 
 Jobs that write take explicit output paths. The report functions that have
 to write something before they can answer (an export, a stored table, a
-stream's checkpoint) put it under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``, in a new subfolder per call; nothing is written to a
-machine-local temporary folder.
+stream's checkpoint) put it in a new subfolder per call of a shared work
+root: the cluster's checkpoint folder (``spark.checkpoint.dir`` or
+``SparkContext.setCheckpointDir``) when one is set, else the session's table
+warehouse (``spark.sql.warehouse.dir``). Both name storage every executor can
+reach; nothing is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if one is set."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or ``setCheckpointDir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder on shared storage "
-            "(HDFS, S3, ...) that every executor can reach"
-        )
-    return root
+    """The shared folder under which report functions write."""
+    root = checkpoint_dir(spark)
+    if root:
+        return root
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/donata-work"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of ``name``."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame, scratch_path: str) -> DataFrame:
+    """Materialise ``df`` so later writes no longer depend on its inputs.
+
+    Uses a reliable ``checkpoint`` when the session has a checkpoint folder,
+    else writes ``df`` as a Parquet table at ``scratch_path`` and reads it back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(scratch_path)
+    return spark.read.schema(df.schema).parquet(scratch_path)
