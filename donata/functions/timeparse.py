@@ -12,11 +12,12 @@ in hour 23 of its own date whatever the session time zone is. A date alone
 means midnight. NULL, any other text, and impossible dates or clock values
 (``2025-02-30``, ``24:00:00``, second 60) give no time (NULL).
 
-The text is matched once with an anchored pattern; the fields are then cut at
-fixed offsets and assembled with ``try_make_timestamp_ntz``, which returns NULL
-for impossible dates. Everything stays inside Spark's generated code: there is
-no Python in the row path and the result never depends on the session time
-zone. Fractions beyond microseconds are truncated.
+The text is matched once with an anchored pattern, stripped of its zone
+suffix and cast to ``timestamp_ntz`` with ``try_cast``, Spark's native
+parser, which returns NULL for impossible dates and clock values. Everything
+stays inside Spark's generated code: there is no Python in the row path and
+the result never depends on the session time zone. Fractions beyond
+microseconds are truncated.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ WHITE_SPACE = " \t\n\r\f\u000b"
 # The accepted layout of a trimmed completion time.
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?$"
 
-# Seconds and at most six fraction digits of a matched text (longer fractions are cut).
-_SECONDS_PATTERN = r"^.{17}(\d{2}(?:\.\d{1,6})?)"
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,28 +38,18 @@ def _col(c: Column | str) -> Column:
 def completion_time(text: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` of a completion-time text, or NULL."""
     t = F.trim(_col(text), F.lit(WHITE_SPACE))
-    timed = F.substring(t, 11, 1).isin(" ", "T")
-    year = F.substring(t, 1, 4).cast("int")
-    month = F.substring(t, 6, 2).cast("int")
-    day = F.substring(t, 9, 2).cast("int")
-    hour = F.when(timed, F.substring(t, 12, 2).cast("int")).otherwise(F.lit(0))
-    minute = F.when(timed, F.substring(t, 15, 2).cast("int")).otherwise(F.lit(0))
-    seconds = F.when(
-        timed, F.regexp_extract(t, _SECONDS_PATTERN, 1).cast("decimal(8,6)")
-    ).otherwise(F.lit(0).cast("decimal(8,6)"))
-    valid = (
-        t.rlike(TIME_PATTERN)
-        & (year >= 1)
-        & (hour <= 23)
-        & (minute <= 59)
-        & (seconds < 60)
-    )
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(
-            years=year, months=month, days=day, hours=hour, mins=minute, secs=seconds
-        ),
+    n = F.length(t)
+    # Drop a zone suffix: 'Z', or '+HH:MM' / '-HH:MM' (its sign sits six from the end).
+    zoned = F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == ":")
+    clock = (
+        F.when(t.endswith("Z"), F.substring(t, 1, n - 1))
+        .when(zoned, F.substring(t, 1, n - 6))
+        .otherwise(t)
     )
+    # The layout is checked strictly first; the cast then only sees accepted forms
+    # and returns NULL for impossible dates and clock values.
+    valid = t.rlike(TIME_PATTERN) & ~t.startswith("0000")
+    return F.when(valid, clock.try_cast("timestamp_ntz"))
 
 
 def completion_date(text: Column | str) -> Column:

@@ -79,10 +79,10 @@ def _evaluate_once(df: DataFrame, **cols: Column) -> DataFrame:
 def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify each line and extract the record fields.
 
-    Adds ``status`` (blank, not_json, bad_type, valid), the seven fields typed
-    as in ``RECORD_FIELDS`` (NULL where missing, JSON null or wrongly typed;
-    all NULL unless the line is a JSON object) and ``bad_fields``, the
-    number of wrongly typed known keys.
+    Adds ``status`` (blank, not_json, bad_type, valid) and the seven fields
+    typed as in ``RECORD_FIELDS`` (NULL where missing, JSON null or wrongly
+    typed; all NULL unless the line is a JSON object). Three stages, each
+    evaluated once per line: parse, isolate the object, read the key types.
     """
     line = F.col(line_col)
     parsed = _evaluate_once(
@@ -96,24 +96,23 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         & (F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER)
         & F.variant_get(wrapped, "$[2]", "variant").isNull()
     )
-    obj = F.col("__obj")
-    staged = _evaluate_once(
+    isolated = _evaluate_once(
         parsed,
         __blank=line.rlike(_BLANK_PATTERN),
         __obj=F.when(one_object, F.variant_get(wrapped, "$[0]", "variant")),
+    )
+    obj = F.col("__obj")
+    typed = _evaluate_once(
+        isolated.drop("__wrapped"),
         **{
-            f"__t_{name}": F.schema_of_variant(
-                F.variant_get(
-                    F.when(one_object, F.variant_get(wrapped, "$[0]", "variant")),
-                    f"$.{name}",
-                    "variant",
-                )
-            )
+            f"__t_{name}": F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))
             for name, _ in RECORD_FIELDS
         },
     )
     ok = {name: _type_ok(F.col(f"__t_{name}"), t) for name, t in RECORD_FIELDS}
-    bad_fields = sum((F.when(c, 0).otherwise(1) for c in ok.values()), F.lit(0))
+    all_ok = ok[RECORD_FIELDS[0][0]]
+    for name, _ in RECORD_FIELDS[1:]:
+        all_ok = all_ok & ok[name]
     values = {
         name: F.when(ok[name], F.try_variant_get(obj, f"$.{name}", t))
         for name, t in RECORD_FIELDS
@@ -121,12 +120,12 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     status = (
         F.when(F.col("__blank"), "blank")
         .when(obj.isNull(), "not_json")
-        .when(bad_fields > 0, "bad_type")
+        .when(~all_ok, "bad_type")
         .otherwise("valid")
     )
-    return staged.withColumns(
-        {"bad_fields": F.when(obj.isNotNull(), bad_fields), **values, "status": status}
-    ).drop("__wrapped", "__blank", "__obj", *[f"__t_{name}" for name, _ in RECORD_FIELDS])
+    return typed.withColumns({**values, "status": status}).drop(
+        "__blank", "__obj", *[f"__t_{name}" for name, _ in RECORD_FIELDS]
+    )
 
 
 def landed_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
