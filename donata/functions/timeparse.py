@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from donata.functions.once import evaluate_once
+
 # Characters trimmed from both ends of the text (Java's \s class).
 WHITE_SPACE = " \t\n\r\f\u000b"
 
@@ -65,11 +67,25 @@ def completion_hour(text: Column | str) -> Column:
 def completion_epoch_micros(ts_ntz: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock time read as UTC.
 
-    The difference of two zone-less times is taken on their fields, so it never
-    depends on the session time zone.
+    Built from the time's own fields (date, hour, minute, second with its
+    fraction), so no time-zone conversion is involved.
+    """
+    ts = _col(ts_ntz)
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    clock = F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60
+    second_micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return (days * 86_400 + clock) * 1_000_000 + second_micros
+
+
+def with_completion_time(
+    df: DataFrame, time_col: str = "dateCompleted", name: str = "__ts"
+) -> DataFrame:
+    """Append the parsed wall-clock time as column ``name``, parsed once per row.
+
+    Use this when later steps filter on the time (or on anything derived from
+    it): the parse then runs once, not once in the filter and again after it.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts_ntz))
+    return evaluate_once(df, **{name: completion_time(time_col)})
 
 
 def with_completion(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donata.functions.money import count_and_amount, minor_units
-from donata.functions.timeparse import completion_time
+from donata.functions.timeparse import completion_time, with_completion_time
 from donata.operators.taxonomy import label_categories
 from donata.sources.tables import DONATIONS_SCHEMA
 
@@ -70,10 +70,10 @@ def leading_category_per_day(
     whatever the category.
     """
     daily = (
-        df.withColumn("date", F.to_date(completion_time(time_col)))
-        .where(F.col("date").isNotNull())
-        .groupBy("date", category_col)
+        with_completion_time(df, time_col)
+        .groupBy(F.to_date("__ts").alias("date"), category_col)
         .agg(F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents"))
+        .where(F.col("date").isNotNull())
     )
     per_date = Window.partitionBy("date")
     ranked = daily.withColumn("day_cents", F.sum("cents").over(per_date)).where(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donata.functions.money import count_and_amount, from_minor_units, minor_units, money_sum
-from donata.functions.timeparse import completion_time
+from donata.functions.timeparse import completion_time, with_completion_time
 
 
 def add_date_hour(df: DataFrame, time_col: str = "dateCompleted") -> DataFrame:
@@ -209,11 +209,10 @@ def repeat_donors(
     """Donors (both names non-NULL) giving on two or more dates, with first and last date."""
     first, last = donor_cols
     days = (
-        df.where(F.col(first).isNotNull() & F.col(last).isNotNull())
-        .withColumn("date", F.to_date(completion_time(time_col)))
-        .where(F.col("date").isNotNull())
-        .select(first, last, "date")
+        with_completion_time(df.where(F.col(first).isNotNull() & F.col(last).isNotNull()), time_col)
+        .select(first, last, F.to_date("__ts").alias("date"))
         .distinct()
+        .where(F.col("date").isNotNull())
     )
     return (
         days.groupBy(first, last)

@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from donata.functions.once import evaluate_once
+
 # The seven record fields and the Spark type each is loaded as.
 RECORD_FIELDS: list[tuple[str, str]] = [
     ("id", "bigint"),
@@ -64,18 +66,6 @@ def _type_ok(json_type: Column, spark_type: str) -> Column:
     return missing | (json_type == "STRING")
 
 
-def _evaluate_once(df: DataFrame, **cols: Column) -> DataFrame:
-    """Append columns whose expressions are computed exactly once per row.
-
-    The columns come out of a generator (``inline`` of a one-element array).
-    The optimiser never pushes a filter on generated columns below the
-    generator, so a later condition such as ``status = 'valid'`` cannot
-    inline - and thereby repeat - the expensive parse beneath it.
-    """
-    packed = F.struct(*[c.alias(name) for name, c in cols.items()])
-    return df.select("*", F.inline(F.array(packed)))
-
-
 def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify each line and extract the record fields.
 
@@ -85,7 +75,7 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     evaluated once per line: parse, isolate the object, read the key types.
     """
     line = F.col(line_col)
-    parsed = _evaluate_once(
+    parsed = evaluate_once(
         lines,
         __wrapped=F.try_parse_json(F.concat(F.lit("["), line, F.lit(f'\n,"{_END_MARKER}"]'))),
     )
@@ -96,13 +86,13 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         & (F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER)
         & F.variant_get(wrapped, "$[2]", "variant").isNull()
     )
-    isolated = _evaluate_once(
+    isolated = evaluate_once(
         parsed,
         __blank=line.rlike(_BLANK_PATTERN),
         __obj=F.when(one_object, F.variant_get(wrapped, "$[0]", "variant")),
     )
     obj = F.col("__obj")
-    typed = _evaluate_once(
+    typed = evaluate_once(
         isolated.drop("__wrapped"),
         **{
             f"__t_{name}": F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))

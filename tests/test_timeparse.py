@@ -42,3 +42,14 @@ def test_epoch_micros_reads_wall_clock_as_utc(spark):
     df = spark.createDataFrame([("2025-03-01 00:00:00.5",)], "t string")
     (micros,) = df.select(completion_epoch_micros(completion_time(F.col("t")))).first()
     assert micros == 1740787200 * 1_000_000 + 500_000
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Europe/Berlin"])
+def test_epoch_micros_ignores_daylight_saving(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("2025-07-01 12:00:00.25",), ("2025-03-09 02:30:00",)], "t string")
+        got = [r[0] for r in df.select(completion_epoch_micros(completion_time("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1751371200 * 1_000_000 + 250_000, 1741487400 * 1_000_000]
