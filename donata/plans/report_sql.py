@@ -304,6 +304,19 @@ UNION ALL {_TEXT_STATS}"""
 
 FETCH_LOCAL_COUNT = r"""SELECT count(*) AS count FROM donation_json WHERE NOT regexp_full_match(line, '\s*')"""
 
+COUNT_ROWS = "SELECT count(*) AS count FROM donations"
+
+GRAND_TOTALS = f"SELECT count(id) AS count, {_AMOUNT} AS amount FROM donations"
+
+EXTRACT_HOUR = f"""WITH {PARSED}
+SELECT id, h AS hour FROM parsed"""
+
+EXTRACT_DATE = f"""WITH {PARSED}
+SELECT id, d AS date FROM parsed"""
+
+SORT_CHRONOLOGICAL = f"""WITH {PARSED}
+SELECT id, d AS date, h AS hour FROM parsed ORDER BY d NULLS FIRST, h NULLS FIRST, id NULLS FIRST"""
+
 # Report name -> reference SQL.
 ORACLES: dict[str, str] = {
     "add_date_hour": ADD_DATE_HOUR,
@@ -311,6 +324,11 @@ ORACLES: dict[str, str] = {
     "category_daily_rank": CATEGORY_DAILY_RANK,
     "category_shares": CATEGORY_SHARES,
     "category_totals": CATEGORY_TOTALS,
+    "count_rows": COUNT_ROWS,
+    "extract_date": EXTRACT_DATE,
+    "extract_hour": EXTRACT_HOUR,
+    "grand_totals": GRAND_TOTALS,
+    "sort_chronological": SORT_CHRONOLOGICAL,
     "charity_category_conflicts": CHARITY_CATEGORY_CONFLICTS,
     "charity_hourly_totals": CHARITY_HOURLY_TOTALS,
     "charity_name_variants": CHARITY_NAME_VARIANTS,

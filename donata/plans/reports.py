@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donata.operators import landing, quality, ranking, sketches, taxonomy, timeseries, totals
+from donata.functions.timeparse import completion_date, completion_hour
 from donata.operators.profile import profile_columns as _profile
 from donata.plans import storage
 from donata.plans.report_job import run_donation_report
@@ -92,6 +93,32 @@ def leading_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: how many donation records the table holds, whatever they contain."""
+    return totals.count_rows(donations(spark, tables_dir))
+
+
+def grand_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: ids counted and money given over the whole table, under the report names."""
+    return totals.grand_totals(donations(spark, tables_dir))
+
+
+def extract_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each donation's id with the hour of day of its completion time."""
+    return donations(spark, tables_dir).select("id", completion_hour("dateCompleted").alias("hour"))
+
+
+def extract_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each donation's id with the calendar date of its completion time."""
+    return donations(spark, tables_dir).select("id", completion_date("dateCompleted").alias("date"))
+
+
+def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every donation's id, date and hour, sorted by date, hour, id (NULLs first)."""
+    dated = totals.add_date_hour(donations(spark, tables_dir)).select("id", "date", "hour")
+    return totals.order_chronological(dated, ("date", "hour", "id"))
+
+
 # Totals by other keys -----------------------------------------------------
 
 

@@ -31,12 +31,15 @@ def test_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["hourly_totals", "hourly_totals_for_category", "category_totals", "preview_hourly_totals"]
+    "name",
+    ["hourly_totals", "hourly_totals_for_category", "category_totals", "preview_hourly_totals",
+     "sort_chronological"],
 )
 def test_report_order(spark, odd_dir, name):
     """Ordered reports come back in the stated order, not just with the right rows."""
     df = getattr(reports, name)(spark, odd_dir)
     rows = [tuple(r) for r in df.collect()]
     _, expected = duckdb_rows(odd_dir, report_sql.ORACLES[name])
-    key = (lambda r: r[:2]) if name != "category_totals" else (lambda r: (r[2], r[0]))
+    keys = {"category_totals": lambda r: (r[2], r[0]), "sort_chronological": lambda r: r}
+    key = keys.get(name, lambda r: r[:2])
     assert [key(r) for r in rows] == [key(r) for r in expected]
