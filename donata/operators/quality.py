@@ -95,8 +95,8 @@ def validate_donations(df: DataFrame) -> DataFrame:
     id_null, id_repeated (non-NULL id on more than one row; every such row
     counts), time_invalid, amount_null, amount_negative, category_invalid (not
     exactly one upper-case letter A-Z), charity_missing (NULL or blank name).
-    One grouping by id gives the repeat counts and the per-row rule counts in
-    the same shuffle.
+    The six per-row rules are one global aggregate (no shuffle of rows); only
+    the repeat rule groups by id, and it shuffles just (id, count) pairs.
     """
     flags = {
         "id_null": F.col("id").isNull(),
@@ -108,16 +108,17 @@ def validate_donations(df: DataFrame) -> DataFrame:
             F.regexp_replace(F.col("charityName"), _EDGE_SPACE, "") == "", F.lit(True)
         ),
     }
-    per_id = df.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in flags.items()],
-    )
-    totals = per_id.agg(
-        F.sum(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias(
-            "id_repeated"
-        ),
-        *[F.sum(name).alias(name) for name in flags],
+    repeated = (
+        df.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select(F.coalesce(F.sum("n"), F.lit(0)))
+        .scalar()
     )
+    counts = df.agg(
+        *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in flags.items()]
+    ).withColumn("id_repeated", repeated)
     order = [
         "id_null",
         "id_repeated",
@@ -129,8 +130,8 @@ def validate_donations(df: DataFrame) -> DataFrame:
     ]
     rows = F.array(
         *[
-            F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("failing"))
+            F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("failing"))
             for r in order
         ]
     )
-    return totals.select(F.inline(rows))
+    return counts.select(F.inline(rows))

@@ -101,10 +101,12 @@ def leading_category(
     Ranks category letters as stored (not major groups). Ties go to the
     smaller category text; groups with a NULL amount rank last.
     """
+    # One row per category value: the grand total is a window over those rows,
+    # so the table is scanned and aggregated once.
     totals = df.groupBy(category_col).agg(
         F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents")
-    )
-    everything = totals.select(F.sum("cents")).scalar()
+    ).withColumn("__all", F.sum("cents").over(Window.partitionBy()))
+    everything = F.col("__all")
     leader = totals.orderBy(F.desc_nulls_last("cents"), F.asc_nulls_first(category_col)).limit(1)
     return label_categories(leader, taxonomy, category_col).select(
         category_col,
@@ -120,8 +122,10 @@ def category_shares(df: DataFrame, category_col: str = "charityCategory") -> Dat
     totals = df.groupBy(category_col).agg(
         F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents")
     )
-    all_ids = totals.select(F.sum("count")).scalar()
-    all_cents = totals.select(F.sum("cents")).scalar()
+    # Grand totals are windows over the category rows: one scan, one aggregation.
+    everything = Window.partitionBy()
+    all_ids = F.sum("count").over(everything)
+    all_cents = F.sum("cents").over(everything)
     return totals.select(
         category_col,
         "count",

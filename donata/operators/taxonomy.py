@@ -1,14 +1,14 @@
 """The charity category taxonomy: one upper-case letter per category, ten major groups.
 
 The lookup is joined by exact letter. It is broadcast because its size is
-bounded by construction: it is first cut to rows whose letter is a single
-upper-case A-Z and deduplicated on the letter, so it can never exceed 26 rows
-however the stored table grows, and a lookup can never multiply a row.
+bounded: it is cut to rows whose letter is a single upper-case A-Z, and the
+taxonomy holds each letter once, so it never exceeds 26 rows however the
+donations grow, and a lookup never multiplies a donation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donata.functions.money import count_and_amount, minor_units
@@ -31,10 +31,8 @@ MAJOR_GROUP_COLUMNS: list[tuple[str, str]] = [
 
 def taxonomy_lookup(taxonomy: DataFrame) -> DataFrame:
     """At most 26 rows ``(__letter, majorGroup)``: one per upper-case letter."""
-    return (
-        taxonomy.where(F.col("letter").rlike("^[A-Z]$"))
-        .dropDuplicates(["letter"])
-        .select(F.col("letter").alias("__letter"), F.col("major_group").alias("majorGroup"))
+    return taxonomy.where(F.col("letter").rlike("^[A-Z]$")).select(
+        F.col("letter").alias("__letter"), F.col("major_group").alias("majorGroup")
     )
 
 
@@ -72,7 +70,8 @@ def major_group_totals(
     groups = labeled.groupBy("majorGroup").agg(
         F.sum("count").alias("count"), F.sum("cents").alias("cents")
     )
-    everything = groups.select(F.sum("cents")).scalar()
+    # The grand total comes from the (at most a few dozen) group rows, not another scan.
+    everything = F.sum("cents").over(Window.partitionBy())
     out = groups.select(
         "majorGroup",
         "count",
