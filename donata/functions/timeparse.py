@@ -86,19 +86,3 @@ def with_completion_time(
     it): the parse then runs once, not once in the filter and again after it.
     """
     return evaluate_once(df, **{name: completion_time(time_col)})
-
-
-def with_completion(
-    df: DataFrame, time_col: str = "dateCompleted", prefix: str = ""
-) -> DataFrame:
-    """Append ``<prefix>ts`` (wall clock), ``<prefix>date`` and ``<prefix>hour``.
-
-    The text is parsed once per row; date and hour derive from the parsed value.
-    """
-    ts_name = f"{prefix}ts"
-    return df.withColumn(ts_name, completion_time(time_col)).withColumns(
-        {
-            f"{prefix}date": F.to_date(F.col(ts_name)),
-            f"{prefix}hour": F.hour(F.col(ts_name)),
-        }
-    )

@@ -101,11 +101,6 @@ def daily_totals(df: DataFrame, time_col: str = "dateCompleted") -> DataFrame:
     return group_totals(dated, ["date"])
 
 
-def with_hour_keys(df: DataFrame, time_col: str = "dateCompleted") -> DataFrame:
-    """Add ``date`` and ``hour`` of completion (alias of :func:`add_date_hour`)."""
-    return add_date_hour(df, time_col)
-
-
 def hourly_totals_by(
     df: DataFrame, key: str, time_col: str = "dateCompleted"
 ) -> DataFrame:
