@@ -93,3 +93,19 @@ def test_non_blank_count(spark):
     rows = [("b", "k", 1, "x"), ("b", "k", 2, "  "), ("b", "k", 3, ""), ("b", "k", 4, "{}")]
     df = spark.createDataFrame(rows, "bucket string, object_key string, line_no long, line string")
     assert landing.non_blank_line_count(df).first()["count"] == 2
+
+
+def test_time_column_named_hour(spark):
+    df = spark.createDataFrame([(1, "2020-03-01 07:45:00")], "id long, hour string")
+    (row,) = totals.add_date_hour(df, "hour").collect()
+    assert (row.hour, row.date) == (7, dt.date(2020, 3, 1))
+
+
+def test_share_is_null_when_money_sums_to_zero(spark):
+    rows = [(1, "x", "B", "2020-03-01", 5.0, "a", "b"), (2, "y", "C", "2020-03-01", -5.0, "a", "b")]
+    df = spark.createDataFrame(rows, DONATIONS_SCHEMA)
+    tax = spark.createDataFrame([("B", "Education")], TAXONOMY_SCHEMA)
+    (lead,) = ranking.leading_category(df, tax).collect()
+    assert (lead.charityCategory, lead.amount, lead.share) == ("B", 5.0, None)
+    shares = {r.charityCategory: r.amount_share for r in ranking.category_shares(df).collect()}
+    assert shares == {"B": None, "C": None}
