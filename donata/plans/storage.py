@@ -89,12 +89,12 @@ def read_hourly_totals(spark: SparkSession, path: str) -> DataFrame:
 def write_hourly_totals(donations: DataFrame, path: str) -> DataFrame:
     """Store hourly totals partitioned by date, replacing only recomputed dates.
 
-    Each date's 24 rows are gathered into one task before writing, so every
-    date partition holds one file instead of one per task.
+    Rows are rebalanced by date before writing, so each date partition gets one
+    file (or a few, for a very large date) instead of one per task.
     """
     hourly = hourly_totals(donations, ordered=False)
     (
-        hourly.repartition("date")
+        hourly.hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -132,7 +132,11 @@ def ingest_donation_json(
         *[name for name, _ in RECORD_FIELDS],
         F.to_date(completion_time("dateCompleted")).alias("date"),
     )
-    records.write.mode("overwrite").partitionBy("date").parquet(table_path)
+    # Rebalancing by date gives each date partition few, evenly sized files;
+    # adaptive execution splits a date that holds an outsized share of rows.
+    records.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(
+        table_path
+    )
     quarantined = parsed.where(F.col("status").isin("not_json", "bad_type")).select(
         "bucket", "object_key", "line_no", "arrived_at", F.col("status").alias("reason"), "line"
     )
