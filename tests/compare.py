@@ -25,7 +25,8 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        # Significant digits: engines may differ in the last bits of a double.
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, datetime.datetime):
@@ -35,11 +36,11 @@ def _norm(v, digits: int):
     return v
 
 
-def row_multiset(rows, digits: int = 6) -> Counter:
+def row_multiset(rows, digits: int = 10) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_rows, duck_rows, digits: int = 6) -> None:
+def assert_same_rows(spark_rows, duck_rows, digits: int = 10) -> None:
     left = row_multiset(spark_rows, digits)
     right = row_multiset(duck_rows, digits)
     if left != right:
