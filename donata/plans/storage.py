@@ -14,7 +14,6 @@ Each returns the stored result read back from storage with a declared schema.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,6 @@ from donata.functions.money import minor_units
 from donata.functions.timeparse import completion_time
 from donata.operators.landing import arrival_date
 from donata.operators.totals import category_totals, hourly_totals
-from donata.plans.workspace import cut_lineage
 from donata.sources.json_lines import RECORD_FIELDS, landed_records, parse_landed_lines
 
 HOURLY_SCHEMA = T.StructType(
@@ -69,7 +67,7 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-# Stored form of the upserted hourly totals: totals rows and ledger rows in one dataset.
+# Stored form of the upserted hourly totals: totals and ledger rows, in numbered versions.
 UPSERT_STORE_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -78,6 +76,7 @@ UPSERT_STORE_SCHEMA = T.StructType(
         T.StructField("cents", T.LongType()),
         T.StructField("batch", T.DateType()),
         T.StructField("kind", T.StringType()),
+        T.StructField("version", T.IntegerType()),
     ]
 )
 
@@ -146,6 +145,7 @@ def ingest_donation_json(
 
 
 def _read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """Every version of an upsert store (empty when the store does not exist yet)."""
     try:
         return spark.read.schema(UPSERT_STORE_SCHEMA).parquet(store_path)
     except AnalysisException as err:
@@ -154,12 +154,21 @@ def _read_store(spark: SparkSession, store_path: str) -> DataFrame:
         return spark.createDataFrame([], UPSERT_STORE_SCHEMA)
 
 
+def _latest_version(store: DataFrame) -> int:
+    """Number of the newest committed version (0 for an empty store).
+
+    A version whose write never committed has no visible files, so it is not seen.
+    """
+    latest = store.agg(F.max("version")).first()[0]
+    return int(latest or 0)
+
+
 def read_upserted_totals(spark: SparkSession, store_path: str) -> DataFrame:
-    """Current hourly totals of an upsert store."""
-    return (
-        _read_store(spark, store_path)
-        .where(F.col("kind") == "totals")
-        .select("date", "hour", "count", (F.col("cents") / 100.0).alias("amount"))
+    """Current hourly totals of an upsert store: the newest committed version."""
+    store = _read_store(spark, store_path)
+    newest = store.select(F.max("version")).scalar()
+    return store.where((F.col("version") == newest) & (F.col("kind") == "totals")).select(
+        "date", "hour", "count", (F.col("cents") / 100.0).alias("amount")
     )
 
 
@@ -177,13 +186,18 @@ def upsert_hourly_totals(
     landing order would. ``through_day`` (``yyyy-MM-dd``) limits the run to
     batches up to that day.
 
-    The new totals and ledger are computed and materialised first (a
-    checkpoint, or a staged table beside the store), which cuts their lineage
-    from the files about to be replaced, and then written back in one job.
+    Each run writes a complete new version (``version=<n>``, totals and ledger
+    together, in one job) beside the one it read, never touching a committed
+    version: a run that fails leaves the previous version current, and the
+    next run replaces whatever the failed one left behind. Two runs racing
+    from the same version write the same content. Old versions stay until
+    the table's owner expires them.
     """
     spark = lines.sparkSession
     store = _read_store(spark, store_path)
-    applied = store.where(F.col("kind") == "ledger").select("batch")
+    version = _latest_version(store)
+    current = store.where(F.col("version") == version)
+    applied = current.where(F.col("kind") == "ledger").select("batch")
     records = landed_records(lines, keep=["arrived_at"]).withColumn("batch", arrival_date())
     if through_day is not None:
         records = records.where(F.col("batch") <= F.lit(through_day).cast("date"))
@@ -195,9 +209,9 @@ def upsert_hourly_totals(
         .groupBy(F.to_date("__ts").alias("date"), F.hour("__ts").alias("hour"))
         .agg(F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents"))
     )
-    current = store.where(F.col("kind") == "totals").select("date", "hour", "count", "cents")
+    totals = current.where(F.col("kind") == "totals").select("date", "hour", "count", "cents")
     merged = (
-        current.unionByName(batch_totals)
+        totals.unionByName(batch_totals)
         .groupBy("date", "hour")
         .agg(F.sum("count").alias("count"), F.sum("cents").alias("cents"))
         .select(
@@ -217,8 +231,10 @@ def upsert_hourly_totals(
             F.lit("ledger").alias("kind"),
         )
     )
-    new_store = cut_lineage(
-        merged.unionByName(ledger), f"{store_path}-staging-{uuid.uuid4().hex[:12]}"
+    (
+        merged.unionByName(ledger)
+        .write.mode("overwrite")
+        .partitionBy("kind")
+        .parquet(f"{store_path.rstrip('/')}/version={version + 1}")
     )
-    new_store.write.mode("overwrite").partitionBy("kind").parquet(store_path)
     return read_upserted_totals(spark, store_path)

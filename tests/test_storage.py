@@ -61,3 +61,15 @@ def test_upsert_day_by_day_equals_all_at_once_and_is_idempotent(spark, small_dir
     assert_same_rows(_rows(final), expected)
     again = storage.upsert_hourly_totals(lines, store)
     assert_same_rows(_rows(again), expected)
+
+
+def test_upsert_ignores_a_version_that_never_committed(spark, small_dir, scratch):
+    lines = landing_lines(spark, small_dir)
+    store = os.path.join(scratch, "store")
+    first = _rows(storage.upsert_hourly_totals(lines, store))
+    # What a run that died before committing leaves behind: only its temporary folder.
+    os.makedirs(os.path.join(store, "version=2", "_temporary", "0"))
+    assert_same_rows(_rows(storage.read_upserted_totals(spark, store)), first)
+    assert os.path.isdir(os.path.join(store, "version=1", "kind=ledger"))
+    again = _rows(storage.upsert_hourly_totals(lines, store))
+    assert_same_rows(again, first)
