@@ -1,10 +1,10 @@
 """Command-line entry for running the jobs with spark-submit.
 
     spark-submit donata/cli.py report hourly_totals --tables <dir> --out <dir>
-    spark-submit donata/cli.py ingest --tables <dir> --table <dir> --quarantine <dir>
+    spark-submit donata/cli.py ingest --tables <dir> --out <dir>
     spark-submit donata/cli.py upsert --tables <dir> --store <dir> [--through-day yyyy-MM-dd]
     spark-submit donata/cli.py report-job --tables <dir> --out <dir> [--bucket b ...] [--key-prefix p]
-    spark-submit donata/cli.py stream-ingest --landing <dir> --table <dir> --quarantine <dir> --checkpoint <dir>
+    spark-submit donata/cli.py stream-ingest --landing <dir> --out <dir> --checkpoint <dir>
 
 ``--tables`` names the folder holding ``donations.parquet``,
 ``donation_json.parquet`` and ``category_groups.parquet``. Reports are written
@@ -49,8 +49,7 @@ def main(argv: list[str] | None = None) -> None:
 
     ing = sub.add_parser("ingest", help="load landed JSON Lines into a date-partitioned table")
     ing.add_argument("--tables", required=True)
-    ing.add_argument("--table", required=True)
-    ing.add_argument("--quarantine", required=True)
+    ing.add_argument("--out", required=True)
 
     ups = sub.add_parser("upsert", help="merge new landing days into stored hourly totals")
     ups.add_argument("--tables", required=True)
@@ -67,8 +66,7 @@ def main(argv: list[str] | None = None) -> None:
 
     st = sub.add_parser("stream-ingest", help="continuously ingest newly landed files")
     st.add_argument("--landing", required=True)
-    st.add_argument("--table", required=True)
-    st.add_argument("--quarantine", required=True)
+    st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--max-files-per-trigger", type=int, default=100)
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -79,9 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         getattr(reports, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     elif args.command == "ingest":
-        storage.ingest_donation_json(
-            reports.landing_lines(spark, args.tables), args.table, args.quarantine
-        )
+        storage.ingest_donation_json(reports.landing_lines(spark, args.tables), args.out)
     elif args.command == "upsert":
         storage.upsert_hourly_totals(
             reports.landing_lines(spark, args.tables), args.store, args.through_day
@@ -98,11 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.command == "stream-ingest":
         stream = landing_stream(spark, args.landing, args.max_files_per_trigger)
-        queries = start_ingest(
-            stream, args.table, args.quarantine, args.checkpoint, available_now=args.once
-        )
-        for q in queries:
-            q.awaitTermination()
+        start_ingest(stream, args.out, args.checkpoint, available_now=args.once).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -338,10 +338,7 @@ def export_category_totals_json(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def ingest_donation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = fresh_dir(spark, "ingest")
-    return storage.ingest_donation_json(
-        landing_lines(spark, tables_dir), f"{root}/donations", f"{root}/quarantine"
-    )
+    return storage.ingest_donation_json(landing_lines(spark, tables_dir), fresh_dir(spark, "ingest"))
 
 
 def hourly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

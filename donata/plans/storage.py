@@ -4,8 +4,8 @@
   replaces only the dates it recomputes (dynamic partition overwrite).
 * ``export_category_totals_json`` - category totals as JSON Lines files.
 * ``ingest_donation_json`` - valid landed records into a table partitioned by
-  completion date, invalid lines into a quarantine table; a rerun on the same
-  input replaces both, so it never duplicates rows.
+  completion date and invalid lines into a quarantine, from one parse in one
+  job; a rerun on the same input replaces both, so it never duplicates rows.
 * ``upsert_hourly_totals`` - keeps a stored hourly-totals table current by
   merging the records of landing days not merged before.
 
@@ -67,6 +67,61 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# One ingested dataset holds both tables: kind=record (partitioned by date) and kind=quarantine.
+LANDED_SCHEMA = T.StructType(
+    [f for f in INGESTED_SCHEMA.fields if f.name != "date"]
+    + [
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
+def split_landed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank landed line, as a record (``kind`` record) or a quarantined line.
+
+    Records carry their seven fields and completion ``date``; quarantined lines
+    carry their ``reason`` (not_json or bad_type) and text. Both keep their
+    location and arrival time. The parse runs once for both outputs.
+    """
+    parsed = parse_landed_lines(lines)
+    valid = F.col("status") == "valid"
+    return parsed.where(F.col("status") != "blank").select(
+        "bucket",
+        "object_key",
+        "line_no",
+        *[F.when(valid, F.col(name)).alias(name) for name, _ in RECORD_FIELDS],
+        "arrived_at",
+        F.when(~valid, F.col("status")).alias("reason"),
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, "record").otherwise("quarantine").alias("kind"),
+        F.when(valid, F.to_date(completion_time("dateCompleted"))).alias("date"),
+    )
+
+
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The records table of an ingested dataset."""
+    return (
+        spark.read.schema(LANDED_SCHEMA)
+        .parquet(root)
+        .where(F.col("kind") == "record")
+        .select(*INGESTED_SCHEMA.fieldNames())
+    )
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined lines of an ingested dataset."""
+    return (
+        spark.read.schema(LANDED_SCHEMA)
+        .parquet(root)
+        .where(F.col("kind") == "quarantine")
+        .select(*QUARANTINE_SCHEMA.fieldNames())
+    )
+
+
 # Stored form of the upserted hourly totals: totals and ledger rows, in numbered versions.
 UPSERT_STORE_SCHEMA = T.StructType(
     [
@@ -113,35 +168,26 @@ def export_category_totals_json(donations: DataFrame, path: str) -> DataFrame:
     return donations.sparkSession.read.schema(CATEGORY_TOTALS_SCHEMA).json(path)
 
 
-def ingest_donation_json(
-    lines: DataFrame, table_path: str, quarantine_path: str
-) -> DataFrame:
+def ingest_donation_json(lines: DataFrame, root: str) -> DataFrame:
     """Load valid landed records into a date-partitioned table; quarantine invalid lines.
 
     Blank lines are skipped. Records keep their location and the seven fields
     exactly as given, plus ``date`` of completion (NULL without a valid time,
-    stored in the default partition). Both outputs are overwritten, so running
-    twice on the same input leaves them unchanged.
+    stored in the default partition). Records land under ``root/kind=record``
+    partitioned by date and invalid lines under ``root/kind=quarantine``,
+    written together from one parse by one job. The dataset is overwritten, so
+    running twice on the same input leaves it unchanged. Returns the records.
     """
-    parsed = parse_landed_lines(lines)
-    records = parsed.where(F.col("status") == "valid").select(
-        "bucket",
-        "object_key",
-        "line_no",
-        *[name for name, _ in RECORD_FIELDS],
-        F.to_date(completion_time("dateCompleted")).alias("date"),
-    )
-    # Rebalancing by date gives each date partition few, evenly sized files;
-    # adaptive execution splits a date that holds an outsized share of rows.
-    records.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(
-        table_path
-    )
-    quarantined = parsed.where(F.col("status").isin("not_json", "bad_type")).select(
-        "bucket", "object_key", "line_no", "arrived_at", F.col("status").alias("reason"), "line"
+    (
+        split_landed_lines(lines)
+        # Few, evenly sized files per date; adaptive execution splits a date
+        # that holds an outsized share of rows.
+        .hint("rebalance", "kind", "date")
+        .write.mode("overwrite")
+        .partitionBy("kind", "date")
+        .parquet(root)
     )
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    spark = lines.sparkSession
-    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
+    return read_ingested(lines.sparkSession, root)
 
 
 def _read_store(spark: SparkSession, store_path: str) -> DataFrame:

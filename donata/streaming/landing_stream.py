@@ -7,8 +7,8 @@ in a checkpoint folder, so a stopped or failed job restarts where it left
 off, neither losing nor repeating a record.
 
 * ``start_ingest``          - valid records appended to a table partitioned by
-  date, invalid non-blank lines to a quarantine table (file sinks: each batch
-  is committed exactly once through the sink's log).
+  date and invalid non-blank lines to a quarantine, in one file sink whose
+  log commits each batch exactly once.
 * ``start_running_totals``  - running count and amount per key (date and hour,
   or category); late records update their old key. Changed keys of each batch
   are written to a change log keyed by batch id (rewriting a batch replaces
@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from donata.functions.money import minor_units
 from donata.functions.timeparse import completion_epoch_micros, completion_time
-from donata.sources.json_lines import RECORD_FIELDS, parse_landed_lines
+from donata.plans.storage import split_landed_lines
+from donata.sources.json_lines import parse_landed_lines
 from donata.sources.tables import LANDING_SCHEMA
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -51,37 +52,26 @@ def _trigger(writer, available_now: bool):
 
 def start_ingest(
     stream: DataFrame,
-    table_path: str,
-    quarantine_path: str,
+    root: str,
     checkpoint_dir: str,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the record and quarantine sinks; returns both streaming queries."""
-    parsed = parse_landed_lines(stream)
-    records = parsed.where(F.col("status") == "valid").select(
-        "bucket",
-        "object_key",
-        "line_no",
-        *[name for name, _ in RECORD_FIELDS],
-        F.to_date(completion_time("dateCompleted")).alias("date"),
-    )
-    quarantine = parsed.where(F.col("status").isin("not_json", "bad_type")).select(
-        "bucket", "object_key", "line_no", "arrived_at", F.col("status").alias("reason"), "line"
-    )
-    q_records = _trigger(
-        records.writeStream.format("parquet")
-        .partitionBy("date")
-        .option("path", table_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/records"),
-        available_now,
-    ).start()
-    q_quarantine = _trigger(
-        quarantine.writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
+) -> StreamingQuery:
+    """Append records and quarantined lines of newly landed files to one dataset.
+
+    Same layout as the batch ingest: ``root/kind=record`` partitioned by date
+    and ``root/kind=quarantine``, from one parse per line and one file sink,
+    whose log commits each micro-batch exactly once. Read the tables with
+    ``storage.read_ingested`` / ``read_quarantine`` on ``root``, which go
+    through that log.
+    """
+    return _trigger(
+        split_landed_lines(stream)
+        .writeStream.format("parquet")
+        .partitionBy("kind", "date")
+        .option("path", root)
+        .option("checkpointLocation", checkpoint_dir),
         available_now,
     ).start()
-    return [q_records, q_quarantine]
 
 
 def _stream_records(stream: DataFrame) -> DataFrame:

@@ -37,10 +37,13 @@ def test_category_totals_json_round_trip(spark, small_dir, scratch):
 
 def test_ingest_rerun_writes_no_duplicates(spark, odd_dir, scratch):
     lines = landing_lines(spark, odd_dir)
-    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
-    first = _rows(storage.ingest_donation_json(lines, table, quarantine))
-    second = _rows(storage.ingest_donation_json(lines, table, quarantine))
+    root = os.path.join(scratch, "landed")
+    first = _rows(storage.ingest_donation_json(lines, root))
+    second = _rows(storage.ingest_donation_json(lines, root))
     assert_same_rows(first, second)
+    quarantined = storage.read_quarantine(spark, root)
+    assert quarantined.count() == lines.count() - len(first) - lines.where(F.col("line").rlike(r"^\s*$")).count()
+    assert os.path.isdir(os.path.join(root, "kind=record"))
     assert len(first) == landed_records(lines).count()
     keys = {r[:3] for r in first}
     assert len(keys) == len(first)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from compare import assert_same_rows
 from donata.operators.totals import hourly_totals
-from donata.plans.storage import INGESTED_SCHEMA
+from donata.plans.storage import read_ingested
 from donata.sources.json_lines import landed_records
 from donata.sources.tables import read_landing
 from donata.streaming.landing_stream import (
@@ -58,13 +58,11 @@ def test_hourly_totals_survive_restart(spark, small_dir, landing, scratch):
 
 def test_ingest_survives_restart(spark, small_dir, landing, scratch):
     _write_landing_files(small_dir, landing, 4, last=2)
-    table, quarantine, cp = (os.path.join(scratch, n) for n in ("t", "q", "cp"))
-    for q in start_ingest(landing_stream(spark, landing, 1), table, quarantine, cp):
-        q.awaitTermination()
+    root, cp = os.path.join(scratch, "landed"), os.path.join(scratch, "cp")
+    start_ingest(landing_stream(spark, landing, 1), root, cp).awaitTermination()
     _write_landing_files(small_dir, landing, 4, first=2)
-    for q in start_ingest(landing_stream(spark, landing, 1), table, quarantine, cp):
-        q.awaitTermination()
-    got = spark.read.schema(INGESTED_SCHEMA).parquet(table)
+    start_ingest(landing_stream(spark, landing, 1), root, cp).awaitTermination()
+    got = read_ingested(spark, root)
     expected = _batch_records(spark, small_dir).drop("arrived_at")
     assert got.count() == expected.count()
     assert got.select("bucket", "object_key", "line_no").distinct().count() == got.count()
