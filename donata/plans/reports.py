@@ -26,14 +26,17 @@ DEFAULT_CATEGORY = "B"
 
 
 def donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The donations table, one row per landed donation record."""
     return read_donations(spark, table_path(tables_dir, "donations"))
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing log: one row per line of each landed JSON Lines object."""
     return read_landing(spark, table_path(tables_dir, "donation_json"))
 
 
 def category_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category taxonomy: one major group per upper-case letter."""
     return read_taxonomy(spark, table_path(tables_dir, "category_groups"))
 
 
@@ -53,6 +56,7 @@ def hourly_totals_for_category(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and money per category as stored, largest amount first."""
     return totals.category_totals(donations(spark, tables_dir))
 
 
@@ -62,6 +66,7 @@ def preview_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_date_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every donation with its completion hour and date appended."""
     return totals.add_date_hour(donations(spark, tables_dir))
 
 
@@ -77,10 +82,12 @@ def register_donations_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of every column."""
     return _profile(donations(spark, tables_dir))
 
 
 def label_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each donation's id and category with the category's major group."""
     labeled = taxonomy.label_categories(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
@@ -88,6 +95,7 @@ def label_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leading_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category with the most money, its major group and share of all money."""
     return ranking.leading_category(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
@@ -123,22 +131,27 @@ def sort_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and money per completion date."""
     return totals.daily_totals(donations(spark, tables_dir))
 
 
 def charity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and money per charity name, largest amount first."""
     return totals.charity_totals(donations(spark, tables_dir))
 
 
 def hourly_totals_all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count and money for every category at once."""
     return totals.hourly_totals_by(donations(spark, tables_dir), "charityCategory")
 
 
 def charity_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count and money for every charity at once."""
     return totals.hourly_totals_by(donations(spark, tables_dir), "charityName")
 
 
 def hourly_totals_by_major_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count and money per major group of the taxonomy."""
     labeled = taxonomy.label_categories(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
@@ -146,48 +159,58 @@ def hourly_totals_by_major_group(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def major_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, money and share of all money per major group."""
     return taxonomy.major_group_totals(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
 
 
 def labeled_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category totals with each category's major group."""
     return taxonomy.labeled_category_totals(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
 
 
 def hourly_major_group_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hour with each major group's money side by side."""
     return taxonomy.hourly_major_group_pivot(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
 
 
 def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of all counted ids and of all money."""
     return ranking.category_shares(donations(spark, tables_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, money and mean gift per hour of day over all dates."""
     return totals.hour_of_day_profile(donations(spark, tables_dir))
 
 
 def weekday_hour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and money per ISO weekday and hour of day."""
     return totals.weekday_hour_totals(donations(spark, tables_dir))
 
 
 def monthly_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and money per calendar month and category."""
     return totals.monthly_category_totals(donations(spark, tables_dir))
 
 
 def amount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and money per amount band (negative, zero, under 10, ..., missing)."""
     return totals.amount_bands(donations(spark, tables_dir))
 
 
 def donor_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, money and distinct charities per donor name pair."""
     return totals.donor_totals(donations(spark, tables_dir))
 
 
 def repeat_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donors giving on two or more dates, with first and last date."""
     return totals.repeat_donors(donations(spark, tables_dir))
 
 
@@ -195,18 +218,22 @@ def repeat_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_charities_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five charities with the most money in each category."""
     return ranking.top_charities_per_category(donations(spark, tables_dir))
 
 
 def leading_category_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, the category with the most money and its share of the day."""
     return ranking.leading_category_per_day(donations(spark, tables_dir))
 
 
 def category_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, every category's rank by money received."""
     return ranking.category_daily_rank(donations(spark, tables_dir))
 
 
 def largest_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred largest gifts, ties at the boundary included."""
     return ranking.largest_donations(donations(spark, tables_dir))
 
 
@@ -214,26 +241,32 @@ def largest_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly totals with a subtotal per date and a grand total."""
     return timeseries.hourly_rollup(donations(spark, tables_dir))
 
 
 def hourly_totals_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly totals on a gap-free hour grid, empty hours as zero."""
     return timeseries.hourly_totals_filled(donations(spark, tables_dir))
 
 
 def trailing_24h_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hour, count and money over it and the 23 hours before."""
     return timeseries.trailing_24h_totals(donations(spark, tables_dir))
 
 
 def sliding_hour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and money in one-hour windows starting every fifteen minutes."""
     return timeseries.sliding_hour_totals(donations(spark, tables_dir))
 
 
 def running_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals with running totals since the first day."""
     return timeseries.running_daily_totals(donations(spark, tables_dir))
 
 
 def donor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each donor's gifts grouped into sessions split by gaps over thirty minutes."""
     return timeseries.donor_sessions(donations(spark, tables_dir))
 
 
@@ -241,22 +274,27 @@ def donor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_donors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct donors per completion hour."""
     return sketches.approx_distinct_donors_hourly(donations(spark, tables_dir))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count and approximate p50, p90, p99 of amounts per category."""
     return sketches.approx_amount_quantiles_by_category(donations(spark, tables_dir))
 
 
 def approx_distinct_charities_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct charities per category."""
     return sketches.approx_distinct_charities_per_category(donations(spark, tables_dir))
 
 
 def heavy_hitter_charities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charities holding at least one percent of all rows."""
     return sketches.heavy_hitter_charities(donations(spark, tables_dir))
 
 
 def median_amount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median amount per category."""
     return sketches.median_amount_by_category(donations(spark, tables_dir))
 
 
@@ -264,26 +302,32 @@ def median_amount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def distinct_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The donations with exact repeated rows removed."""
     return quality.distinct_donations(donations(spark, tables_dir))
 
 
 def validate_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each of seven validity rules."""
     return quality.validate_donations(donations(spark, tables_dir))
 
 
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids carried by two or more rows, with how many distinct versions."""
     return quality.duplicate_ids(donations(spark, tables_dir))
 
 
 def charity_category_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charities recorded under two or more category codes."""
     return quality.charity_category_conflicts(donations(spark, tables_dir))
 
 
 def charity_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charity names that differ only in case or surrounding white space."""
     return quality.charity_name_variants(donations(spark, tables_dir))
 
 
 def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored time text that gives no valid time, with its row count."""
     return quality.unparseable_times(donations(spark, tables_dir))
 
 
@@ -291,26 +335,32 @@ def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_json_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-blank landed line read with the declared schema and a corrupt-record column."""
     return _read_json_declared(landing_lines(spark, tables_dir))
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invalid non-blank landed line with its location and reason."""
     return landing.quarantine_report(landing_lines(spark, tables_dir))
 
 
 def object_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed object, its records and invalid lines."""
     return landing.object_record_counts(landing_lines(spark, tables_dir))
 
 
 def fetch_local_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records (non-blank lines) the landed JSON Lines hold."""
     return landing.non_blank_line_count(landing_lines(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing date, records that landed over a day after completing."""
     return landing.late_arrivals(landing_lines(spark, tables_dir))
 
 
 def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose lines repeat an earlier object's lines exactly."""
     return landing.duplicate_objects(landing_lines(spark, tables_dir))
 
 
@@ -326,28 +376,33 @@ def landed_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store hourly totals partitioned by date; return the stored table."""
     return storage.write_hourly_totals(
         donations(spark, tables_dir), fresh_dir(spark, "hourly-totals")
     )
 
 
 def export_category_totals_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write category totals as JSON Lines; return what was written."""
     return storage.export_category_totals_json(
         donations(spark, tables_dir), fresh_dir(spark, "category-totals-json")
     )
 
 
 def ingest_donation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load valid landed records by date and quarantine invalid lines; return the records."""
     return storage.ingest_donation_json(landing_lines(spark, tables_dir), fresh_dir(spark, "ingest"))
 
 
 def hourly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new landing days into stored hourly totals; return the stored totals."""
     return storage.upsert_hourly_totals(
         landing_lines(spark, tables_dir), fresh_dir(spark, "hourly-upsert")
     )
 
 
 def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch job over the landing log; returns category totals."""
     return run_donation_report(
         spark, landing_lines(spark, tables_dir), fresh_dir(spark, "donation-report")
     )
