@@ -77,6 +77,7 @@ def donations_for_charity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_donations_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every donation, read back through SQL from the session view ``donations``."""
     register_view(donations(spark, tables_dir), "donations")
     return spark.sql("SELECT * FROM donations")
 
