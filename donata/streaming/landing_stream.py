@@ -27,7 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from donata.functions.money import minor_units
-from donata.functions.timeparse import completion_epoch_micros, completion_time
+from donata.functions.timeparse import (
+    completion_epoch_micros,
+    completion_time,
+    with_completion_time,
+)
 from donata.plans.storage import split_landed_lines
 from donata.sources.json_lines import parse_landed_lines
 from donata.sources.tables import LANDING_SCHEMA
@@ -152,9 +156,10 @@ def start_watermarked_hourly_totals(
     written once, when the watermark passes its end; records for an hour
     that is already final are dropped, as are records without a valid time.
     """
-    records = _stream_records(stream)
-    event = F.timestamp_micros(completion_epoch_micros(completion_time("dateCompleted")))
-    timed = records.withColumn("event_time", event).where(F.col("event_time").isNotNull())
+    records = with_completion_time(_stream_records(stream))
+    timed = records.where(F.col("__ts").isNotNull()).withColumn(
+        "event_time", F.timestamp_micros(completion_epoch_micros("__ts"))
+    )
     hourly = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
