@@ -210,9 +210,13 @@ def _latest_version(store: DataFrame) -> int:
 
 
 def read_upserted_totals(spark: SparkSession, store_path: str) -> DataFrame:
-    """Current hourly totals of an upsert store: the newest committed version."""
+    """Current hourly totals of an upsert store: the newest committed version.
+
+    The version number is looked up first, so the read is pruned to that
+    version's folder however many older versions the store keeps.
+    """
     store = _read_store(spark, store_path)
-    newest = store.select(F.max("version")).scalar()
+    newest = _latest_version(store)
     return store.where((F.col("version") == newest) & (F.col("kind") == "totals")).select(
         "date", "hour", "count", (F.col("cents") / 100.0).alias("amount")
     )
