@@ -76,3 +76,31 @@ def test_upsert_ignores_a_version_that_never_committed(spark, small_dir, scratch
     assert os.path.isdir(os.path.join(store, "version=1", "kind=ledger"))
     again = _rows(storage.upsert_hourly_totals(lines, store))
     assert_same_rows(again, first)
+
+
+def test_report_job_writes_every_step(spark, small_dir, scratch):
+    from donata.operators.profile import profile_columns
+    from donata.plans.report_job import run_donation_report
+
+    lines = landing_lines(spark, small_dir)
+    out = os.path.join(scratch, "report")
+    got = _rows(run_donation_report(spark, lines, out, buckets=None))
+    records = landed_records(lines).drop("bucket", "object_key", "line_no", "arrived_at")
+    assert got == _rows(category_totals(records))
+    for step in ("records", "profile", "charity_rows", "hourly_totals",
+                 "hourly_totals_for_category", "category_totals"):
+        assert os.path.isdir(os.path.join(out, step)), step
+    assert_same_rows(_rows(spark.read.parquet(os.path.join(out, "profile"))), _rows(profile_columns(records)))
+    named = spark.read.parquet(os.path.join(out, "charity_rows"))
+    assert named.count() == records.where(F.col("charityName") == "Lantern Harbor Relief").count()
+
+
+def test_report_job_reads_only_named_objects(spark, small_dir, scratch):
+    from donata.plans.report_job import run_donation_report
+
+    lines = landing_lines(spark, small_dir)
+    bucket = lines.select("bucket").first()[0]
+    out = os.path.join(scratch, "report")
+    got = _rows(run_donation_report(spark, lines, out, buckets=[bucket]))
+    one_bucket = landed_records(lines.where(F.col("bucket") == bucket))
+    assert got == _rows(category_totals(one_bucket))
