@@ -317,6 +317,16 @@ SELECT id, d AS date FROM parsed"""
 SORT_CHRONOLOGICAL = f"""WITH {PARSED}
 SELECT id, d AS date, h AS hour FROM parsed ORDER BY d NULLS FIRST, h NULLS FIRST, id NULLS FIRST"""
 
+MONTHLY_CATEGORY_GROWTH = f"""WITH {PARSED}, monthly AS (
+  SELECT charityCategory, date_trunc('month', d) AS m, count(id) AS count, sum({_CENTS}) AS cents
+  FROM parsed WHERE d IS NOT NULL GROUP BY charityCategory, date_trunc('month', d)
+)
+SELECT a.charityCategory, strftime(a.m, '%Y-%m') AS month, a.count,
+       CAST(a.cents AS DOUBLE) / 100 AS amount, CAST(b.cents AS DOUBLE) / 100 AS prev_amount,
+       CAST(a.cents AS DOUBLE) / nullif(b.cents, 0) - 1 AS change
+FROM monthly a LEFT JOIN monthly b
+  ON a.charityCategory IS NOT DISTINCT FROM b.charityCategory AND b.m = a.m - INTERVAL 1 MONTH"""
+
 # Report name -> reference SQL.
 ORACLES: dict[str, str] = {
     "add_date_hour": ADD_DATE_HOUR,
@@ -355,6 +365,7 @@ ORACLES: dict[str, str] = {
     "leading_category_per_day": LEADING_CATEGORY_PER_DAY,
     "major_group_totals": MAJOR_GROUP_TOTALS,
     "median_amount_by_category": MEDIAN_AMOUNT_BY_CATEGORY,
+    "monthly_category_growth": MONTHLY_CATEGORY_GROWTH,
     "monthly_category_totals": MONTHLY_CATEGORY_TOTALS,
     "preview_hourly_totals": PREVIEW_HOURLY_TOTALS,
     "profile_columns": PROFILE_COLUMNS,

@@ -266,6 +266,11 @@ def running_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.running_daily_totals(donations(spark, tables_dir))
 
 
+def monthly_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month, money given and its change on the month before."""
+    return timeseries.monthly_category_growth(donations(spark, tables_dir))
+
+
 def donor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each donor's gifts grouped into sessions split by gaps over thirty minutes."""
     return timeseries.donor_sessions(donations(spark, tables_dir))
@@ -360,6 +365,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.late_arrivals(landing_lines(spark, tables_dir))
 
 
+def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed records and their money per band of completion-to-landing time."""
+    return landing.arrival_lag_profile(landing_lines(spark, tables_dir))
+
+
 def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects whose lines repeat an earlier object's lines exactly."""
     return landing.duplicate_objects(landing_lines(spark, tables_dir))

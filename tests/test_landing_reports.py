@@ -87,3 +87,25 @@ def test_duplicate_objects(spark, odd_dir, lines):
     got = [tuple(r) for r in reports.duplicate_objects(spark, odd_dir).collect()]
     assert expected
     assert Counter(got) == Counter(expected)
+
+
+def test_arrival_lag_profile(spark, odd_dir, lines):
+    bands = [("under_1h", 1), ("1h_to_6h", 6), ("6h_to_24h", 24), ("1d_to_7d", 168), ("7d_to_30d", 720)]
+    expected = defaultdict(lambda: [0, 0])
+    for r in lines:
+        if r["status"] != "valid":
+            continue
+        done = parse_time(r["fields"]["dateCompleted"])
+        if done is None:
+            band = "no_time"
+        else:
+            arrived = r["arrived_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            hours = (arrived - done) / dt.timedelta(hours=1)
+            band = "early" if hours < 0 else next((b for b, top in bands if hours < top), "30d_plus")
+        amount = r["fields"]["amount"]
+        expected[band][0] += 1
+        expected[band][1] += 0 if amount is None else round(amount * 100)
+    got = {r.band: (r.records, r.amount) for r in reports.arrival_lag_profile(spark, odd_dir).collect()}
+    assert got.keys() == expected.keys()
+    for band, (n, cents) in expected.items():
+        assert got[band][0] == n and round(got[band][1] * 100) == cents
