@@ -90,36 +90,67 @@ def heavy_hitter_charities(
     )
 
 
+def _value_bucket(amount: F.Column) -> F.Column:
+    """A coarse bucket number that never decreases as the amount grows.
+
+    Buckets are about 1% of the magnitude wide (64 per doubling of |amount| + 1),
+    so any amount lands in one of at most ~131,000 buckets.
+    """
+    magnitude = F.floor(F.log2(F.abs(amount) + 1) * 64)
+    return F.signum(amount).cast("long") * magnitude
+
+
 def median_amount_by_category(
     df: DataFrame, amount_col: str = "amount", category_col: str = "charityCategory"
 ) -> DataFrame:
     """Exact median amount per category (mean of the two middle values when n is even).
 
-    Rows are counted per distinct (category, amount); running counts over
-    those distinct amounts locate the middle position(s). Memory and sort work
-    scale with the number of distinct amounts, not with the number of rows.
+    Rows are counted per distinct (category, amount). Those counts are folded
+    into a coarse histogram of value buckets whose order follows the amounts;
+    running counts over at most ~131,000 buckets per category locate the one
+    or two buckets holding the middle positions, and only the distinct amounts
+    inside them are ordered to pick the exact middle values. No step orders
+    all of a category's values, however many rows or distinct amounts a
+    category holds.
     """
+    cat = category_col
     counts = (
         df.where(F.col(amount_col).isNotNull())
-        .groupBy(category_col, amount_col)
+        .groupBy(cat, amount_col)
         .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("b", _value_bucket(F.col(amount_col)))
     )
-    group = Window.partitionBy(category_col)
-    ordered = group.orderBy(amount_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = counts.withColumns(
-        {"hi": F.sum("c").over(ordered), "n": F.sum("c").over(group)}
+    hist = counts.groupBy(cat, "b").agg(F.sum("c").alias("bc"))
+    group = Window.partitionBy(cat)
+    running = group.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = hist.withColumns(
+        {"hi": F.sum("bc").over(running), "n": F.sum("bc").over(group)}
     ).withColumns(
         {
-            "lo": F.col("hi") - F.col("c") + 1,
+            "before": F.col("hi") - F.col("bc"),
             "k1": F.floor((F.col("n") + 1) / 2),
             "k2": F.floor(F.col("n") / 2) + 1,
         }
     )
+    holds_k1 = (F.col("before") < F.col("k1")) & (F.col("k1") <= F.col("hi"))
+    holds_k2 = (F.col("before") < F.col("k2")) & (F.col("k2") <= F.col("hi"))
+    targets = placed.where(holds_k1 | holds_k2).select(
+        F.col(cat).alias("__cat"), F.col("b").alias("__b"), "before", "n", "k1", "k2"
+    )
+    inside = counts.join(
+        targets, F.col(cat).eqNullSafe(F.col("__cat")) & (F.col("b") == F.col("__b"))
+    )
+    ordered = Window.partitionBy(cat, "b").orderBy(amount_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    walked = inside.withColumn("hi", F.col("before") + F.sum("c").over(ordered)).withColumn(
+        "lo", F.col("hi") - F.col("c") + 1
+    )
     covers_k1 = (F.col("lo") <= F.col("k1")) & (F.col("k1") <= F.col("hi"))
     covers_k2 = (F.col("lo") <= F.col("k2")) & (F.col("k2") <= F.col("hi"))
     return (
-        placed.where(covers_k1 | covers_k2)
-        .groupBy(category_col)
+        walked.where(covers_k1 | covers_k2)
+        .groupBy(cat)
         .agg(
             F.first("n").alias("n"),
             (

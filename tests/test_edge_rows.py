@@ -109,3 +109,22 @@ def test_share_is_null_when_money_sums_to_zero(spark):
     assert (lead.charityCategory, lead.amount, lead.share) == ("B", 5.0, None)
     shares = {r.charityCategory: r.amount_share for r in ranking.category_shares(df).collect()}
     assert shares == {"B": None, "C": None}
+
+
+def test_median_matches_python_on_random_groups(spark):
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    rows = []
+    for cat in ["A", "B", None, "c"]:
+        n = rng.choice([1, 2, 5, 6, 101, 1000])
+        for _ in range(n):
+            value = rng.choice([round(rng.uniform(-500, 5000), 2), 10.0, 25.0, 0.0, 1_000_000.0])
+            rows.append((1, "x", cat, "2020-03-01", value, "a", "b"))
+    rows.append((2, "x", "B", "2020-03-01", None, "a", "b"))
+    df = spark.createDataFrame(rows, DONATIONS_SCHEMA)
+    got = {r.charityCategory: (r.n, r.median) for r in sketches.median_amount_by_category(df).collect()}
+    for cat in ["A", "B", None, "c"]:
+        values = [r[4] for r in rows if r[2] == cat and r[4] is not None]
+        assert got[cat] == (len(values), statistics.median(values))
