@@ -128,3 +128,14 @@ def test_median_matches_python_on_random_groups(spark):
     for cat in ["A", "B", None, "c"]:
         values = [r[4] for r in rows if r[2] == cat and r[4] is not None]
         assert got[cat] == (len(values), statistics.median(values))
+
+
+def test_equal_totals_are_ordered_by_category(spark):
+    rows = [(1, "x", "T", "2020-03-01", 7.5, "a", "b"), (2, "y", "C", "2020-03-01", 7.5, "a", "b"),
+            (3, "z", "M", "2020-03-01", 9.0, "a", "b")]
+    df = spark.createDataFrame(rows, DONATIONS_SCHEMA)
+    assert [r.charityCategory for r in totals.category_totals(df).collect()] == ["M", "C", "T"]
+    tax = spark.createDataFrame([("C", "Environment and Animals")], TAXONOMY_SCHEMA)
+    tied = df.where("charityCategory != 'M'")
+    (lead,) = ranking.leading_category(tied, tax).collect()
+    assert (lead.charityCategory, lead.majorGroup, lead.share) == ("C", "Environment and Animals", 0.5)
