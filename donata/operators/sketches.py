@@ -140,12 +140,17 @@ def median_amount_by_category(
     inside = counts.join(
         targets, F.col(cat).eqNullSafe(F.col("__cat")) & (F.col("b") == F.col("__b"))
     )
-    ordered = Window.partitionBy(cat, "b").orderBy(amount_col).rowsBetween(
+    # The one or two target buckets are adjacent in position order, so one walk
+    # per category over (bucket, amount), starting after the first target
+    # bucket's predecessors, numbers their rows; the final aggregate reuses
+    # the window's partitioning.
+    by_cat = Window.partitionBy(cat)
+    ordered = by_cat.orderBy("b", amount_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    walked = inside.withColumn("hi", F.col("before") + F.sum("c").over(ordered)).withColumn(
-        "lo", F.col("hi") - F.col("c") + 1
-    )
+    walked = inside.withColumn(
+        "hi", F.min("before").over(by_cat) + F.sum("c").over(ordered)
+    ).withColumn("lo", F.col("hi") - F.col("c") + 1)
     covers_k1 = (F.col("lo") <= F.col("k1")) & (F.col("k1") <= F.col("hi"))
     covers_k2 = (F.col("lo") <= F.col("k2")) & (F.col("k2") <= F.col("hi"))
     return (
