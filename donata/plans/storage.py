@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 
 from donata.functions.money import minor_units
 from donata.functions.timeparse import completion_time
-from donata.operators.landing import arrival_date
+from donata.operators.landing import arrival_date, split_landed_lines
 from donata.operators.totals import category_totals, hourly_totals
-from donata.sources.json_lines import RECORD_FIELDS, landed_records, parse_landed_lines
+from donata.sources.json_lines import RECORD_FIELDS, landed_records
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -80,28 +80,6 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def split_landed_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank landed line, as a record (``kind`` record) or a quarantined line.
-
-    Records carry their seven fields and completion ``date``; quarantined lines
-    carry their ``reason`` (not_json or bad_type) and text. Both keep their
-    location and arrival time. The parse runs once for both outputs.
-    """
-    parsed = parse_landed_lines(lines)
-    valid = F.col("status") == "valid"
-    return parsed.where(F.col("status") != "blank").select(
-        "bucket",
-        "object_key",
-        "line_no",
-        *[F.when(valid, F.col(name)).alias(name) for name, _ in RECORD_FIELDS],
-        "arrived_at",
-        F.when(~valid, F.col("status")).alias("reason"),
-        F.when(~valid, F.col("line")).alias("line"),
-        F.when(valid, "record").otherwise("quarantine").alias("kind"),
-        F.when(valid, F.to_date(completion_time("dateCompleted"))).alias("date"),
-    )
-
-
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The records table of an ingested dataset."""
     return (

@@ -32,7 +32,7 @@ from donata.functions.timeparse import (
     completion_time,
     with_completion_time,
 )
-from donata.plans.storage import split_landed_lines
+from donata.operators.landing import split_landed_lines
 from donata.sources.json_lines import parse_landed_lines
 from donata.sources.tables import LANDING_SCHEMA
 
