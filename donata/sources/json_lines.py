@@ -157,24 +157,30 @@ def read_json_declared(lines: DataFrame) -> DataFrame:
 
 
 def read_json_files(
-    spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: T.StructType | None = None,
+    strict: bool = True,
 ) -> DataFrame:
-    """Read JSON Lines files with Spark's reader, strict about the grammar.
+    """Read JSON Lines files with Spark's reader; malformed lines keep their text.
 
     Without ``schema`` the reader infers one from every line (one extra pass),
-    as a default ``spark.read.json`` does; malformed lines keep their text in
-    ``_corrupt_record``. Pass a declared schema to skip inference.
+    as a default ``spark.read.json`` does; pass a declared schema to skip
+    inference. Malformed lines keep their text in ``_corrupt_record``.
+    ``strict`` holds the reader to the JSON grammar (no single quotes, NaN,
+    comments, unquoted names or leading zeros); ``strict=False`` keeps Spark's
+    lenient defaults, for reading exactly as a plain ``spark.read.json`` would.
     """
-    reader = spark.read.options(
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="_corrupt_record",
-        allowSingleQuotes=False,
-        allowNonNumericNumbers=False,
-        allowComments=False,
-        allowUnquotedFieldNames=False,
-        allowNumericLeadingZero=False,
-        allowBackslashEscapingAnyCharacter=False,
-    )
+    reader = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record")
+    if strict:
+        reader = reader.options(
+            allowSingleQuotes=False,
+            allowNonNumericNumbers=False,
+            allowComments=False,
+            allowUnquotedFieldNames=False,
+            allowNumericLeadingZero=False,
+            allowBackslashEscapingAnyCharacter=False,
+        )
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths)

@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from donata.sources.json_lines import RECORD_FIELDS, parse_landed_lines, read_json_declared
+from donata.sources.json_lines import RECORD_FIELDS, parse_landed_lines, read_json_declared, read_json_files
 
 _TYPES = {
     "id": lambda v: isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63,
@@ -106,3 +106,16 @@ def test_declared_read_keeps_bad_lines_visible(spark):
 def test_two_values_on_one_line_are_not_json(spark, line):
     (row,) = parse_landed_lines(_landing(spark, [line])).collect()
     assert row["status"] == "not_json"
+
+
+def test_file_reader_strict_and_lenient(spark, scratch):
+    import os as _os
+
+    path = _os.path.join(scratch, "lines.jsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up lines: one valid, one with single quotes, one cut off.
+        fh.write('{"id": 1, "amount": 2.5}\n{\'id\': 2, \'amount\': 3}\n{"id": 3, "amo\n')
+    strict = {r.id: r._corrupt_record for r in read_json_files(spark, path).select("id", "_corrupt_record").collect()}
+    assert strict[1] is None and list(strict.values()).count(None) == 1
+    lenient = [r._corrupt_record for r in read_json_files(spark, path, strict=False).select("id", "_corrupt_record").collect()]
+    assert lenient.count(None) == 2
