@@ -16,7 +16,10 @@ Parsing uses Spark's variant type (``try_parse_json``), so the row path stays
 in the JVM. The variant parser is strict about the grammar but stops after the
 first complete value, so the line is wrapped as the first element of an array
 followed by a marker element: trailing text after the object either breaks the
-array or displaces the marker, and the line is rejected. JSON types are read
+array or displaces the marker, and the line is rejected. A line could only
+pass with trailing text by closing the array itself with the marker's exact
+text; a line that contains that text is checked again with a second marker,
+and no line can close the array with both. JSON types are read
 with ``schema_of_variant`` on each known key: integers report ``BIGINT``
 (integers beyond 64 bits report ``DECIMAL`` and are rejected, as they do not
 fit the ``id`` column), numbers with a fraction or exponent ``DECIMAL`` or
@@ -42,8 +45,10 @@ RECORD_FIELDS: list[tuple[str, str]] = [
     ("donorLastName", "string"),
 ]
 
-# Marker appended after the line inside the wrapping array.
+# Markers appended after the line inside the wrapping array (the second is used
+# only for lines whose text contains the first).
 _END_MARKER = "donata:end-of-line"
+_SECOND_MARKER = "donata:line-end-check"
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _JSON_WS = " \t\n\r"
@@ -66,6 +71,20 @@ def _type_ok(json_type: Column, spark_type: str) -> Column:
     return missing | (json_type == "STRING")
 
 
+def _wrap(line: Column, marker: str) -> Column:
+    """The line as the first element of a JSON array closed by ``marker``."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f'\n,"{marker}"]')))
+
+
+def _closes_with(wrapped: Column, marker: str) -> Column:
+    """Whether the wrapped array parsed as exactly [value, marker]."""
+    return (
+        wrapped.isNotNull()
+        & (F.try_variant_get(wrapped, "$[1]", "string") == marker)
+        & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    )
+
+
 def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify each line and extract the record fields.
 
@@ -75,16 +94,12 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     evaluated once per line: parse, isolate the object, read the key types.
     """
     line = F.col(line_col)
-    parsed = evaluate_once(
-        lines,
-        __wrapped=F.try_parse_json(F.concat(F.lit("["), line, F.lit(f'\n,"{_END_MARKER}"]'))),
-    )
+    parsed = evaluate_once(lines, __wrapped=_wrap(line, _END_MARKER))
     wrapped = F.col("__wrapped")
     one_object = (
-        wrapped.isNotNull()
-        & F.ltrim(line, F.lit(_JSON_WS)).startswith("{")
-        & (F.try_variant_get(wrapped, "$[1]", "string") == _END_MARKER)
-        & F.variant_get(wrapped, "$[2]", "variant").isNull()
+        F.ltrim(line, F.lit(_JSON_WS)).startswith("{")
+        & _closes_with(wrapped, _END_MARKER)
+        & (~line.contains(_END_MARKER) | _closes_with(_wrap(line, _SECOND_MARKER), _SECOND_MARKER))
     )
     isolated = evaluate_once(
         parsed,

@@ -102,7 +102,16 @@ def test_declared_read_keeps_bad_lines_visible(spark):
     assert by_line[1]["_corrupt_record"] is None and by_line[1]["amount"] == 45.0
 
 
-@pytest.mark.parametrize("line", ['{"id": 1} {"id": 2}', '{"id": 1}, {"id": 2}'])
+@pytest.mark.parametrize(
+    "line",
+    [
+        '{"id": 1} {"id": 2}',
+        '{"id": 1}, {"id": 2}',
+        # Made up to close the wrapping array with the parser's own marker text.
+        '{"id": 1},"donata:end-of-line"],["x"',
+        '{"id": 1},"donata:line-end-check"],["x"',
+    ],
+)
 def test_two_values_on_one_line_are_not_json(spark, line):
     (row,) = parse_landed_lines(_landing(spark, [line])).collect()
     assert row["status"] == "not_json"
@@ -119,3 +128,10 @@ def test_file_reader_strict_and_lenient(spark, scratch):
     assert strict[1] is None and list(strict.values()).count(None) == 1
     lenient = [r._corrupt_record for r in read_json_files(spark, path, strict=False).select("id", "_corrupt_record").collect()]
     assert lenient.count(None) == 2
+
+
+def test_marker_text_inside_a_value_is_still_valid(spark):
+    # Made-up record whose note happens to hold the parser's marker text.
+    line = '{"id": 5, "note": "donata:end-of-line"}'
+    (row,) = parse_landed_lines(_landing(spark, [line])).collect()
+    assert row["status"] == "valid" and row["id"] == 5
