@@ -24,7 +24,8 @@ from donata.functions.money import minor_units
 from donata.functions.timeparse import completion_time
 from donata.operators.landing import arrival_date, split_landed_lines
 from donata.operators.totals import category_totals, hourly_totals
-from donata.sources.json_lines import RECORD_FIELDS, landed_records
+from donata.sources.json_lines import landed_records
+from donata.sources.tables import DONATIONS_SCHEMA
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -48,10 +49,7 @@ INGESTED_SCHEMA = T.StructType(
         T.StructField("bucket", T.StringType()),
         T.StructField("object_key", T.StringType()),
         T.StructField("line_no", T.LongType()),
-        *[
-            T.StructField(name, T.LongType() if t == "bigint" else T.DoubleType() if t == "double" else T.StringType())
-            for name, t in RECORD_FIELDS
-        ],
+        *DONATIONS_SCHEMA.fields,
         T.StructField("date", T.DateType()),
     ]
 )
