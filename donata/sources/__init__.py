@@ -3,9 +3,11 @@
 from donata.sources.json_lines import (
     RECORD_FIELDS,
     landed_records,
+    object_uris,
     parse_landed_lines,
     read_json_declared,
     read_json_files,
+    read_json_objects,
     valid_records,
 )
 from donata.sources.tables import (
@@ -25,10 +27,12 @@ __all__ = [
     "RECORD_FIELDS",
     "TAXONOMY_SCHEMA",
     "landed_records",
+    "object_uris",
     "parse_landed_lines",
     "read_donations",
     "read_json_declared",
     "read_json_files",
+    "read_json_objects",
     "read_landing",
     "read_taxonomy",
     "register_view",

@@ -199,3 +199,26 @@ def read_json_files(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths)
+
+
+def object_uris(bucket: str, keys: list[str], scheme: str = "s3a") -> list[str]:
+    """Hadoop URIs of objects ``keys`` in ``bucket`` (``s3a://bucket/key``, ...)."""
+    root = bucket.rstrip("/") if scheme == "file" else bucket.strip("/")
+    return [f"{scheme}://{root}/{key.lstrip('/')}" for key in keys]
+
+
+def read_json_objects(
+    spark: SparkSession,
+    bucket: str,
+    keys: list[str],
+    scheme: str = "s3a",
+    schema: T.StructType | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """Read JSON Lines objects from object storage by bucket and object key.
+
+    Any Hadoop file system works (``s3a``, ``gs``, ``abfss``, ``hdfs``, ``file``);
+    credentials come from the cluster's Hadoop configuration. Keys may hold
+    glob patterns. Reads as :func:`read_json_files` does.
+    """
+    return read_json_files(spark, object_uris(bucket, keys, scheme), schema, strict)

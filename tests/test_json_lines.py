@@ -135,3 +135,20 @@ def test_marker_text_inside_a_value_is_still_valid(spark):
     line = '{"id": 5, "note": "donata:end-of-line"}'
     (row,) = parse_landed_lines(_landing(spark, [line])).collect()
     assert row["status"] == "valid" and row["id"] == 5
+
+
+def test_objects_by_bucket_and_key(spark, scratch):
+    import os as _os
+
+    from donata.sources.json_lines import object_uris, read_json_objects
+
+    assert object_uris("giving", ["donations/a.jsonl"]) == ["s3a://giving/donations/a.jsonl"]
+    bucket = _os.path.join(scratch, "bucket")
+    _os.makedirs(_os.path.join(bucket, "donations"))
+    for name, ids in (("a.jsonl", [1, 2]), ("b.jsonl", [3])):
+        with open(_os.path.join(bucket, "donations", name), "w", encoding="utf-8") as fh:
+            fh.writelines(f'{{"id": {i}, "amount": 1.5}}\n' for i in ids)
+    one = read_json_objects(spark, bucket, ["donations/a.jsonl"], scheme="file")
+    assert sorted(r.id for r in one.collect()) == [1, 2]
+    every = read_json_objects(spark, bucket, ["donations/*.jsonl"], scheme="file")
+    assert every.count() == 3
