@@ -10,6 +10,8 @@ walks those counts in order.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,14 +81,17 @@ def heavy_hitter_charities(
     """Charities holding at least ``share`` of all rows, with their row counts.
 
     Counts are exact: a grouped count is one partial aggregate per task, so
-    it costs no more than a sketch and has no error to bound.
+    it costs no more than a sketch and has no error to bound. The threshold
+    is compared in decimal arithmetic, so a charity holding exactly the given
+    share is kept (in doubles 0.01 * 700 exceeds 7).
     """
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = df.select(F.count(F.lit(1)).cast("decimal(20,0)")).scalar()
+    threshold = F.lit(Decimal(str(share))) * total
     return (
         df.where(F.col(name_col).isNotNull())
         .groupBy(name_col)
         .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= F.lit(share) * total)
+        .where(F.col("rows").cast("decimal(20,0)") >= threshold)
     )
 
 

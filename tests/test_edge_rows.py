@@ -139,3 +139,12 @@ def test_equal_totals_are_ordered_by_category(spark):
     tied = df.where("charityCategory != 'M'")
     (lead,) = ranking.leading_category(tied, tax).collect()
     assert (lead.charityCategory, lead.majorGroup, lead.share) == ("C", "Environment and Animals", 0.5)
+
+
+def test_heavy_hitter_at_exactly_one_percent(spark):
+    # 700 made-up rows: 'edge' holds exactly 7 (1%), 'below' holds 6.
+    rows = [(i, "edge" if i < 7 else "below" if i < 13 else f"tail{i}", "B", None, 1.0, "a", "b")
+            for i in range(700)]
+    df = spark.createDataFrame(rows, DONATIONS_SCHEMA)
+    got = dict(sketches.heavy_hitter_charities(df).collect())
+    assert got == {"edge": 7}
