@@ -21,6 +21,7 @@ off, neither losing nor repeating a record.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,7 +134,13 @@ def current_totals(
             T.StructField("batch_id", T.LongType()),
         ]
     )
-    changes = spark.read.schema(schema).parquet(changes_path)
+    try:
+        changes = spark.read.schema(schema).parquet(changes_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        # Nothing has landed yet: no batch has written a change.
+        changes = spark.createDataFrame([], schema)
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct("count", "cents"), "batch_id").alias("__v")
     )

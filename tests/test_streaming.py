@@ -75,3 +75,9 @@ def test_watermarked_totals_never_exceed_full_totals(spark, small_dir, landing,
     final = {(r.date, r.hour): r["count"] for r in spark.read.parquet(out).collect()}
     full = {(r.date, r.hour): r["count"] for r in hourly_totals(_batch_records(spark, small_dir)).collect()}
     assert final and all(count <= full[key] for key, count in final.items())
+
+
+def test_current_totals_before_anything_lands(spark, scratch):
+    got = current_totals(spark, os.path.join(scratch, "none"), ["charityCategory"],
+                         {"charityCategory": T.StringType()})
+    assert got.collect() == [] and got.columns == ["charityCategory", "count", "amount"]
