@@ -148,3 +148,12 @@ def test_heavy_hitter_at_exactly_one_percent(spark):
     df = spark.createDataFrame(rows, DONATIONS_SCHEMA)
     got = dict(sketches.heavy_hitter_charities(df).collect())
     assert got == {"edge": 7}
+
+
+def test_name_filter_is_exact(spark):
+    from donata.sources.views import register_view, select_by_value
+
+    register_view(_df(spark), "donations")
+    got = select_by_value(spark, "donations", "charityName", "Red Cross").collect()
+    assert sorted((r.id is None, r.charityName, r.amount) for r in got) == [
+        (False, "Red Cross", 0.1), (False, "Red Cross", 0.1), (True, "Red Cross", 5.0)]
