@@ -16,3 +16,25 @@ def test_every_report_is_offered():
     names = cli.report_names()
     assert {"hourly_totals", "quarantine_report", "donor_sessions"} <= set(names)
     assert "donations" not in names
+
+
+def test_job_commands(spark, small_dir, scratch):
+    from donata.plans import storage
+    from donata.sources.json_lines import landed_records
+
+    records = landed_records(reports.landing_lines(spark, small_dir))
+    landed = os.path.join(scratch, "landed")
+    cli.main(["ingest", "--tables", small_dir, "--out", landed])
+    assert storage.read_ingested(spark, landed).count() == records.count()
+
+    store = os.path.join(scratch, "store")
+    cli.main(["upsert", "--tables", small_dir, "--store", store])
+    cli.main(["upsert", "--tables", small_dir, "--store", store])
+    totals = [tuple(r) for r in storage.read_upserted_totals(spark, store).collect()]
+    from donata.operators.totals import hourly_totals
+
+    assert_same_rows(totals, [tuple(r) for r in hourly_totals(records, ordered=False).collect()])
+
+    out = os.path.join(scratch, "job")
+    cli.main(["report-job", "--tables", small_dir, "--out", out])
+    assert os.path.isdir(os.path.join(out, "category_totals"))
