@@ -24,6 +24,6 @@ def select_by_value(
     equality is case- and space-sensitive and NULL never matches.
     """
     return spark.sql(
-        f"SELECT * FROM IDENTIFIER(:view) WHERE IDENTIFIER(:col) = :value",
+        "SELECT * FROM IDENTIFIER(:view) WHERE IDENTIFIER(:col) = :value",
         args={"view": view, "col": column, "value": value},
     )
