@@ -327,6 +327,17 @@ SELECT a.charityCategory, strftime(a.m, '%Y-%m') AS month, a.count,
 FROM monthly a LEFT JOIN monthly b
   ON a.charityCategory IS NOT DISTINCT FROM b.charityCategory AND b.m = a.m - INTERVAL 1 MONTH"""
 
+DONOR_RETENTION = f"""WITH {PARSED}, months AS (
+  SELECT DISTINCT donorFirstName, donorLastName, date_trunc('month', d) AS m FROM parsed
+  WHERE donorFirstName IS NOT NULL AND donorLastName IS NOT NULL AND d IS NOT NULL
+)
+SELECT strftime(a.m, '%Y-%m') AS month, count(*) AS donors, count(b.m) AS retained,
+       CAST(count(b.m) AS DOUBLE) / count(*) AS retention
+FROM months a LEFT JOIN months b
+  ON a.donorFirstName = b.donorFirstName AND a.donorLastName = b.donorLastName
+ AND b.m = a.m + INTERVAL 1 MONTH
+GROUP BY a.m"""
+
 # Report name -> reference SQL.
 ORACLES: dict[str, str] = {
     "add_date_hour": ADD_DATE_HOUR,
@@ -346,6 +357,7 @@ ORACLES: dict[str, str] = {
     "daily_totals": DAILY_TOTALS,
     "distinct_donations": DISTINCT_DONATIONS,
     "donations_for_charity": DONATIONS_FOR_CHARITY,
+    "donor_retention": DONOR_RETENTION,
     "donor_sessions": DONOR_SESSIONS,
     "donor_totals": DONOR_TOTALS,
     "duplicate_ids": DUPLICATE_IDS,

@@ -271,6 +271,11 @@ def monthly_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.monthly_category_growth(donations(spark, tables_dir))
 
 
+def donor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, donors who gave and how many of them gave again the next month."""
+    return timeseries.donor_retention(donations(spark, tables_dir))
+
+
 def donor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each donor's gifts grouped into sessions split by gaps over thirty minutes."""
     return timeseries.donor_sessions(donations(spark, tables_dir))
