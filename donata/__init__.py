@@ -12,6 +12,8 @@ Subpackages:
 * ``operators`` - grouped totals, rankings, windows, sketches, data quality.
 * ``plans``     - whole jobs over a folder of tables, and jobs that write.
 * ``streaming`` - Structured Streaming jobs over the landing log.
+
+``donata/cli.py`` runs any report or job with ``spark-submit``.
 """
 
 __version__ = "0.1.0"
