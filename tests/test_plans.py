@@ -75,3 +75,17 @@ def test_parse_runs_once_per_line(spark, small_dir):
     assert "Contains(line" in text
     filters = [b for b in text.split("\n\n") if b.lstrip().startswith("(") and " Filter" in b.split("\n")[0]]
     assert filters and not any("parseJson" in b for b in filters)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hourly_totals", "daily_totals", "add_date_hour", "weekday_hour_totals",
+        "approx_distinct_donors_hourly", "category_daily_rank", "leading_category_per_day",
+        "repeat_donors", "donor_sessions", "sliding_hour_totals", "validate_donations",
+        "unparseable_times", "late_arrivals", "arrival_lag_profile", "monthly_category_growth",
+    ],
+)
+def test_completion_time_parsed_once(spark, small_dir, name):
+    text = plan_text(getattr(reports, name)(spark, small_dir)).split("== Physical Plan ==")[-1]
+    assert text.count("RLIKE(trim(dateCompleted") == 1
