@@ -109,3 +109,14 @@ def test_arrival_lag_profile(spark, odd_dir, lines):
     assert got.keys() == expected.keys()
     for band, (n, cents) in expected.items():
         assert got[band][0] == n and round(got[band][1] * 100) == cents
+
+
+def test_landed_donations(spark, odd_dir, lines):
+    names = ["id", "charityName", "charityCategory", "dateCompleted", "amount", "donorFirstName", "donorLastName"]
+    expected = [
+        (r["bucket"], r["object_key"], r["line_no"], r["arrived_at"], *[r["fields"][n] for n in names])
+        for r in lines
+        if r["status"] == "valid"
+    ]
+    got = [tuple(r) for r in reports.landed_donations(spark, odd_dir).collect()]
+    assert_same_rows(got, expected)
