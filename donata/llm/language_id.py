@@ -77,7 +77,10 @@ def _runs(data: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Code lengths in bits of known runs of bytes, one column per language."""
+    """Code lengths in bits of known runs of bytes, one column per language.
+
+    ``four_bits`` has a row per language, which ends in a zero for runs that aren't known.
+    """
 
     languages: list[str]
     pair_bits: np.ndarray
@@ -88,17 +91,7 @@ class LanguageModel:
     fours: _Lookup
     four_bits: np.ndarray
 
-    def bits(self, data: np.ndarray) -> np.ndarray:
-        """Code length of every byte after the first three, per language."""
-        keys = _runs(data, 4)
-        rows = self.fours(keys)
-        out = self.four_bits[rows]
-        unseen = np.flatnonzero(rows < 0)
-        if len(unseen):
-            out[unseen] = self._escaped(keys[unseen])
-        return out
-
-    def _escaped(self, keys: np.ndarray) -> np.ndarray:
+    def escaped(self, keys: np.ndarray) -> np.ndarray:
         """Code lengths of runs of four that no language has: an escape, then the shorter context."""
         context, tail = self.triples(keys >> np.uint32(8)), self.triples(keys & np.uint32(0xFFFFFF))
         out = np.where(context[:, None] >= 0, self.triple_escapes[context], 0)
@@ -148,7 +141,7 @@ def train(samples: dict[str, list[bytes]]) -> LanguageModel:
         context = np.minimum(np.searchsorted(known[3], known[4] >> 8), len(known[3]) - 1)
         four[:, k] = triple_escape[context, k] + triple[np.searchsorted(known[3], known[4] & 0xFFFFFF), k]
         four[np.searchsorted(known[4], runs), k] = whole[contexts] - np.log2(counts)
-    small = [x.astype(np.float32) for x in (pair, pair_escape, triple, triple_escape, four)]
+    small = [np.ascontiguousarray(x, np.float32) for x in (pair, pair_escape, triple, triple_escape, np.pad(four.T, ((0, 0), (0, 1))))]
     return LanguageModel(languages, small[0], small[1], _Lookup(known[3]), small[2], small[3], _Lookup(known[4]), small[4])
 
 
@@ -169,12 +162,16 @@ def code_lengths(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
     totals = np.zeros((n, len(model.languages)))
     for low in range(ORDER, len(padded), BLOCK):
         high = min(low + BLOCK, len(padded))
-        bits = np.where(inside[low:high, None], model.bits(padded[low - ORDER : high]), 0)
-        first, last = np.searchsorted(begins, low, side="right") - 1, np.searchsorted(begins, high)
-        first = max(first, 0)
+        keys = _runs(padded[low - ORDER : high], 4)
+        rows = model.fours(keys)
+        unseen = np.flatnonzero((rows < 0) & inside[low:high])
+        rows[~inside[low:high]] = -1
+        first, last = max(np.searchsorted(begins, low, side="right") - 1, 0), np.searchsorted(begins, high)
         cuts = np.maximum(begins[first:last], low) - low
-        filled = np.diff(np.append(cuts, high - low)) > 0
-        totals[first:last][filled] += np.add.reduceat(bits, cuts[filled], axis=0, dtype=np.float64)
+        filled = np.flatnonzero(np.diff(np.append(cuts, high - low)) > 0)
+        for k, bits in enumerate(model.four_bits):
+            totals[first + filled, k] += np.add.reduceat(bits[rows], cuts[filled])
+        np.add.at(totals, np.searchsorted(begins, low + unseen, side="right") - 1, model.escaped(keys[unseen]))
     return totals
 
 

@@ -43,7 +43,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         owner = np.repeat(np.arange(last - first, dtype=np.int64), np.diff(offsets[first : last + 1]))
         counts[first:last] = np.bincount(owner * 256 + data[offsets[first] : offsets[last]], minlength=256 * (last - first)).reshape(-1, 256)
         a, b = text_words[first], text_words[last]
-        hashes = ta.hash_slices(data, starts[a:b], ends[a:b])
+        hashes = ta.hash_words(data, starts[a:b], ends[a:b])
         keys = np.unique((np.repeat(np.arange(last - first, dtype=np.uint64), words[first:last]) << np.uint64(44)) | (hashes >> np.uint64(20)))
         distinct[first:last] = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=last - first)
         first = last

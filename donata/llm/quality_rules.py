@@ -20,7 +20,7 @@ from donata.llm.tables import documents, stored
 #: Measures of a text and the least width, in the measure's own unit, that counts as
 #: the middle half of a group; else groups in which a measure hardly varies would
 #: reject every small departure.
-MEASURES = {"chars_per_word": 1.0, "symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "repeat_share": 0.05}
+MEASURES = {"chars_per_word": 1.0, "symbols_per_word": 0.1, "dup_lines_per_word": 0.04, "repeat_share": 0.1}
 #: Measures that are suspect when low as well as when high.
 TWO_SIDED = {"chars_per_word"}
 #: Widths of the middle half that a text may lie beyond it.
@@ -39,22 +39,29 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Words covered by three-word windows that occur at least twice."""
+    """Words covered by three-word windows that occur at least twice.
+
+    Each window is one number: its hash, with its place in as many low bits as the
+    text needs. Sorted, equal windows are neighbours and keep their places.
+    """
     n = F.size(words)
-    windows = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("h"), i.alias("i")))
+    above = F.call_function("shiftleft", F.lit(-1).cast("long"), F.ceil(F.log2(n)).cast("int"))
+
+    def numbered(mask: Column) -> Column:
+        window = lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]).bitwiseAND(mask).bitwiseOR(i.cast("long"))
+        return _let(F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window)), lambda ordered: covered(ordered, mask))
 
-    def covered(ordered: Column) -> Column:
-        last = F.size(ordered) - 1
-        same = lambda j, k: ordered[j]["h"] == ordered[k]["h"]
-        twice = F.filter(ordered, lambda _, j: ((j > 0) & same(F.greatest(j - 1, F.lit(0)), j)) | ((j < last) & same(F.least(j + 1, last), j)))
-        return _let(F.array_sort(F.transform(twice, lambda w: w["i"])), union)
+    def covered(ordered: Column, mask: Column) -> Column:
+        place = lambda j: ordered[j].bitwiseAND(F.bitwise_not(mask)).cast("int")
+        again = F.filter(F.sequence(F.lit(1), n - 3), lambda j: ordered[j].bitwiseXOR(ordered[j - 1]).bitwiseAND(mask) == 0)
+        return union(F.sort_array(F.flatten(F.transform(again, lambda j: F.array(place(j - 1), place(j))))))
 
     def union(starts: Column) -> Column:
         start = F.struct(F.lit(0).alias("total"), F.lit(-3).alias("before"))
         step = lambda s, i: F.struct((s["total"] + F.least(F.lit(3), i - s["before"])).alias("total"), i.alias("before"))
         return F.aggregate(starts, start, step)["total"]
 
-    return F.when(n >= 4, _let(F.array_sort(windows), covered)).otherwise(0)
+    return F.when(n >= 4, _let(above, numbered)).otherwise(0)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:

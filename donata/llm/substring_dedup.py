@@ -72,7 +72,7 @@ class _Chunk:
     def __init__(self, texts: pa.Table):
         self.data, self.offsets = ta.utf8_bytes(ta.field(texts.column("row"), "text"))
         self.starts, self.ends, self.text_words = ta.find_words(self.data, self.offsets)
-        self.hashes = ta.hash_slices(self.data, self.starts, self.ends)
+        self.hashes = ta.hash_words(self.data, self.starts, self.ends)
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``length`` words within a text."""

@@ -25,6 +25,14 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 
 
+def byte_values_of(same_as: dict[int, int]) -> np.ndarray:
+    """Values for hashing in which some bytes count as others."""
+    values = _BYTE_VALUES.copy()
+    for byte, other in same_as.items():
+        values[byte] = _BYTE_VALUES[other]
+    return values
+
+
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offset at which each begins, plus the end; a null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -79,9 +87,9 @@ def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(base, 1 << max(n, 1024).bit_length())
 
 
-def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
-    """64-bit hash of each byte slice; slices come in order and may share a start but not interleave."""
-    out = np.empty(len(starts), np.uint64)
+def hash_stems(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, stems: tuple[int, ...] = (), byte_values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """64-bit hashes of each word, in the first row, and of its first bytes for each length in ``stems``."""
+    out = np.empty((1 + len(stems), len(starts)), np.uint64)
     first = 0
     while first < len(starts):
         low = int(starts[first])
@@ -90,10 +98,17 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_val
         up, down = powers(_BYTE_BASE, high - low)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(byte_values[data[low:high]] * up[: high - low], out=sums[1:])
-        begin = starts[first:last] - low
-        out[first:last] = (sums[ends[first:last] - low] - sums[begin]) * down[begin]
+        begin, end = starts[first:last] - low, ends[first:last] - low
+        before, scale = sums[begin], down[begin]
+        for row, stop in zip(out, (end, *(np.minimum(begin + k, end) for k in stems)), strict=True):
+            row[first:last] = mixed((sums[stop] - before) * scale)
         first = last
-    return mixed(out)
+    return out
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word."""
+    return hash_stems(data, starts, ends)[0]
 
 
 def rolling_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
