@@ -1,16 +1,17 @@
 """Money aggregates.
 
-Amounts are doubles carrying currency values with two decimals. Summing doubles
-gives totals whose last bits depend on the order rows meet in a shuffle, so two
-runs of the same job can disagree and group totals need not add up to the grand
-total. ``money_sum`` instead rounds each amount to whole minor units (cents),
-adds those as 64-bit integers - exact, associative and as cheap as a double sum
-in generated code - and divides once at the end. The result is the double
-nearest to the exact decimal total, whatever the partitioning.
-
-``scale`` is the number of decimals kept per amount (2 for cents). Pass
-``scale=None`` to fall back to a plain double sum for data with finer amounts.
-Non-finite amounts (NaN, infinity) have no minor-unit value and count as NULL.
+Amounts are doubles carrying currency values, nearly always with two decimals.
+Summing them as they are gives totals whose last bits depend on the order rows
+meet in a shuffle, so two runs of the same job can disagree and group totals need
+not add up to the grand total. Amounts are therefore summed in minor units
+(cents): a two-decimal amount is a whole number there, and sums of whole doubles
+are exact in any order up to 2**53, about 90 trillion currency units. The total is
+divided once at the end, which gives the double nearest to the decimal total.
+
+Finer and larger amounts are kept as they are and add to the sum like any double.
+Amounts that are no finite number (NaN, infinity) count as NULL. ``scale`` is the
+number of decimals that make a minor unit (2 for cents); with ``scale=None`` the
+amounts are summed as plain doubles.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ def _col(c: Column | str) -> Column:
 
 
 def minor_units(amount: Column | str, scale: int = 2) -> Column:
-    """Amount as a whole number of minor units (``bigint``), NULL if missing."""
-    return F.rint(_col(amount) * F.lit(10**scale)).try_cast("long")
+    """Amount in minor units as a double, whole unless the amount is finer; NULL if missing."""
+    units = _col(amount) * F.lit(float(10**scale))
+    whole = F.abs(units - F.rint(units)) <= F.abs(units) * F.lit(1e-12)
+    return F.when(F.abs(units) < F.lit(float("inf")), F.when(whole, F.rint(units)).otherwise(units))
 
 
 def from_minor_units(units: Column | str, scale: int = 2) -> Column:

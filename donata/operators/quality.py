@@ -103,7 +103,7 @@ def validate_donations(df: DataFrame) -> DataFrame:
         "time_invalid": completion_time("dateCompleted").isNull(),
         "amount_null": F.col("amount").isNull(),
         "amount_negative": F.col("amount") < 0,
-        "category_invalid": ~F.coalesce(F.col("charityCategory").rlike("^[A-Z]$"), F.lit(False)),
+        "category_invalid": ~F.coalesce(F.col("charityCategory").rlike(r"\A[A-Z]\z"), F.lit(False)),
         "charity_missing": F.coalesce(
             F.regexp_replace(F.col("charityName"), _EDGE_SPACE, "") == "", F.lit(True)
         ),

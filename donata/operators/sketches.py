@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 
 from donata.functions.timeparse import completion_time
 
-# Relative standard deviation of the distinct-count sketches (about 1%).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches: 2**14 registers give a standard error of
+# about 1%. A sketch starts small and grows with its group.
+DISTINCT_BITS = 14
+
+
+def _distinct(value: Column | str) -> Column:
+    """Estimated number of distinct non-NULL values, as a double."""
+    sketch = F.hll_sketch_agg(value, DISTINCT_BITS)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
 
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -29,7 +37,7 @@ def approx_distinct_charities_per_category(
 ) -> DataFrame:
     """Estimated number of distinct non-NULL charity names per category."""
     return df.groupBy(category_col).agg(
-        F.approx_count_distinct(name_col, DISTINCT_RSD).cast("double").alias("charities")
+        _distinct(name_col).alias("charities")
     )
 
 
@@ -52,7 +60,7 @@ def approx_distinct_donors_hourly(
     return (
         df.withColumn("__ts", ts)
         .groupBy(F.to_date("__ts").alias("date"), F.hour("__ts").alias("hour"))
-        .agg(F.approx_count_distinct(donor, DISTINCT_RSD).cast("double").alias("donors"))
+        .agg(_distinct(donor).alias("donors"))
     )
 
 

@@ -30,8 +30,8 @@ MAJOR_GROUP_COLUMNS: list[tuple[str, str]] = [
 
 
 def taxonomy_lookup(taxonomy: DataFrame) -> DataFrame:
-    """At most 26 rows ``(__letter, majorGroup)``: one per upper-case letter."""
-    return taxonomy.where(F.col("letter").rlike("^[A-Z]$")).select(
+    """The taxonomy as ``(__letter, majorGroup)``."""
+    return taxonomy.select(
         F.col("letter").alias("__letter"), F.col("major_group").alias("majorGroup")
     )
 
@@ -40,7 +40,7 @@ def label_categories(
     df: DataFrame, taxonomy: DataFrame, category_col: str = "charityCategory"
 ) -> DataFrame:
     """Append ``majorGroup`` for each row's category (NULL unless an exact letter)."""
-    lookup = F.broadcast(taxonomy_lookup(taxonomy))
+    lookup = taxonomy_lookup(taxonomy)
     return df.join(lookup, F.col(category_col) == F.col("__letter"), "left").drop("__letter")
 
 

@@ -8,6 +8,7 @@ and returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from donata.operators import landing, quality, ranking, sketches, taxonomy, timeseries, totals
 from donata.functions.timeparse import completion_date, completion_hour
@@ -411,10 +412,13 @@ def ingest_donation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge new landing days into stored hourly totals; return the stored totals."""
-    return storage.upsert_hourly_totals(
-        landing_lines(spark, tables_dir), fresh_dir(spark, "hourly-upsert")
-    )
+    """Keep stored hourly totals current: merge the first half of the landing days, then the rest."""
+    lines, store = landing_lines(spark, tables_dir), fresh_dir(spark, "hourly-upsert")
+    day = F.unix_date(landing.arrival_date())
+    middle = lines.agg(F.date_from_unix_date(((F.min(day) + F.max(day)) / 2).cast("int"))).first()[0]
+    if middle is not None:
+        storage.upsert_hourly_totals(lines, store, through_day=middle.isoformat())
+    return storage.upsert_hourly_totals(lines, store)
 
 
 def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,8 +104,9 @@ UPSERT_STORE_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
         T.StructField("hour", T.IntegerType()),
         T.StructField("count", T.LongType()),
-        T.StructField("cents", T.LongType()),
-        T.StructField("batch", T.DateType()),
+        T.StructField("cents", T.DoubleType()),
+        T.StructField("bucket", T.StringType()),
+        T.StructField("object_key", T.StringType()),
         T.StructField("kind", T.StringType()),
         T.StructField("version", T.IntegerType()),
     ]
@@ -201,16 +202,15 @@ def read_upserted_totals(spark: SparkSession, store_path: str) -> DataFrame:
 def upsert_hourly_totals(
     lines: DataFrame, store_path: str, through_day: str | None = None
 ) -> DataFrame:
-    """Merge the records of not-yet-merged landing days into stored hourly totals.
+    """Merge the records of not-yet-merged objects into stored hourly totals.
 
-    A batch is a landing day: the UTC date of ``arrived_at``. The store keeps
-    the totals (in whole cents, so merges are exact) together with a ledger of
-    merged batches; a batch already in the ledger is skipped, so applying it
-    twice merges it once. Merging adds counts and cents per (date, hour) -
-    new keys are inserted - and addition is associative, so merging all
-    pending days in one pass gives the table that merging them one by one in
-    landing order would. ``through_day`` (``yyyy-MM-dd``) limits the run to
-    batches up to that day.
+    The store keeps the totals in minor units, so merges are exact, together with
+    a ledger of the merged objects. An object in the ledger is skipped before its
+    lines are parsed, so a run costs what has newly landed, a repeated run changes
+    nothing, and objects that land later on a day already merged still count.
+    Merging adds counts and amounts per (date, hour) and inserts new keys.
+    ``through_day`` (``yyyy-MM-dd``) limits the run to objects landed up to that
+    UTC day.
 
     Each run writes a complete new version (``version=<n>``, totals and ledger
     together, in one job) beside the one it read, never touching a committed
@@ -223,15 +223,14 @@ def upsert_hourly_totals(
     store = _read_store(spark, store_path)
     version = _latest_version(store)
     current = store.where(F.col("version") == version)
-    applied = current.where(F.col("kind") == "ledger").select("batch")
-    records = landed_records(lines, keep=["arrived_at"]).withColumn("batch", arrival_date())
+    applied = current.where(F.col("kind") == "ledger").select("bucket", "object_key")
     if through_day is not None:
-        records = records.where(F.col("batch") <= F.lit(through_day).cast("date"))
-    # The ledger holds one row per landing day merged so far, so it stays small.
-    pending = records.join(F.broadcast(applied), "batch", "left_anti")
+        lines = lines.where(arrival_date() <= F.lit(through_day).cast("date"))
+    pending = lines.join(applied, ["bucket", "object_key"], "left_anti")
     ts = completion_time("dateCompleted")
     batch_totals = (
-        pending.withColumn("__ts", ts)
+        landed_records(pending)
+        .withColumn("__ts", ts)
         .groupBy(F.to_date("__ts").alias("date"), F.hour("__ts").alias("hour"))
         .agg(F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents"))
     )
@@ -240,25 +239,14 @@ def upsert_hourly_totals(
         totals.unionByName(batch_totals)
         .groupBy("date", "hour")
         .agg(F.sum("count").alias("count"), F.sum("cents").alias("cents"))
-        .select(
-            "date", "hour", "count", "cents",
-            F.lit(None).cast("date").alias("batch"), F.lit("totals").alias("kind"),
-        )
+        .withColumn("kind", F.lit("totals"))
     )
     ledger = (
-        applied.unionByName(pending.select("batch").distinct())
-        .distinct()
-        .select(
-            F.lit(None).cast("date").alias("date"),
-            F.lit(None).cast("int").alias("hour"),
-            F.lit(None).cast("long").alias("count"),
-            F.lit(None).cast("long").alias("cents"),
-            "batch",
-            F.lit("ledger").alias("kind"),
-        )
+        applied.unionByName(pending.select("bucket", "object_key").distinct())
+        .withColumn("kind", F.lit("ledger"))
     )
     (
-        merged.unionByName(ledger)
+        merged.unionByName(ledger, allowMissingColumns=True)
         .write.mode("overwrite")
         .partitionBy("kind")
         .parquet(f"{store_path.rstrip('/')}/version={version + 1}")

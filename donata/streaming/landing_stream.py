@@ -130,7 +130,7 @@ def current_totals(
         [T.StructField(k, key_types[k]) for k in keys]
         + [
             T.StructField("count", T.LongType()),
-            T.StructField("cents", T.LongType()),
+            T.StructField("cents", T.DoubleType()),
             T.StructField("batch_id", T.LongType()),
         ]
     )
@@ -154,6 +154,7 @@ def start_watermarked_hourly_totals(
     output_path: str,
     checkpoint_dir: str,
     lateness: str = "6 hours",
+    ahead: str = "26 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly totals by completion time, final once the watermark passes the hour.
@@ -162,11 +163,17 @@ def start_watermarked_hourly_totals(
     watermark trails the largest event time seen by ``lateness``. An hour is
     written once, when the watermark passes its end; records for an hour
     that is already final are dropped, as are records without a valid time.
+
+    Completion times are typed in by donors' systems. One far in the future would
+    move the watermark past every real hour, so records dated more than ``ahead``
+    after their own arrival are left out here (the default allows for any time
+    zone); :func:`donata.operators.landing.dated_after_arrival` lists them.
     """
     records = with_completion_time(_stream_records(stream))
     timed = records.where(F.col("__ts").isNotNull()).withColumn(
         "event_time", F.timestamp_micros(completion_epoch_micros("__ts"))
     )
+    timed = timed.where(F.col("event_time") <= F.col("arrived_at") + F.expr(f"interval {ahead}"))
     hourly = (
         timed.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))

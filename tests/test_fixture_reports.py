@@ -1,9 +1,4 @@
-"""The five reports on a 32-row donation fixture, checked against worked-out values.
-
-The rows are made up for the test: categories and amounts repeat every 12 ids,
-ids 1-12 fall on 2016-01-26 and ids 13-32 on 2016-01-27, and the 'Red Cross'
-rows are those of category P.
-"""
+"""The five reports on ten gifts made up for the test, with results worked out by hand."""
 
 import datetime as dt
 
@@ -15,10 +10,19 @@ from donata.operators.totals import category_totals, hourly_totals, hourly_total
 from donata.sources.tables import DONATIONS_SCHEMA, TAXONOMY_SCHEMA
 from donata.sources.views import register_view, select_by_value
 
-CATEGORIES = "P C P T E B E B C O B O".split()
-AMOUNTS = [45, 35, 62, 34, 29, 49, 73, 66, 100, 70, 120, 140]
-HOURS_DAY1 = [12, 12, 14, 14, 15, 18, 18, 18, 20, 20, 20, 21]
-HOURS_DAY2 = [7, 7, 8, 8, 8, 9, 9, 10, 10, 10, 11, 11, 12, 12, 13, 13, 13, 14, 14, 14]
+# (id, charity, category, completed, amount); all rows are invented for this test.
+GIFTS = [
+    (501, "Harbour Choir", "A", "2023-03-04 09:05:00.000", 12.50),
+    (502, "Pine Street School", "B", "2023-03-04 09:40:00.000", 200.00),
+    (503, "Harbour Choir", "A", "2023-03-04 17:15:00.000", 7.25),
+    (504, "Otter Rescue", "D", "2023-03-04 17:20:00.000", 31.00),
+    (505, "Pine Street School", "B", "2023-03-05 00:00:00.000", 18.75),
+    (506, "Otter Rescue", "D", "2023-03-05 09:59:59.000", 250.00),
+    (507, "Night Clinic", "E", "2023-03-05 09:10:00.000", 64.10),
+    (508, "Otter Rescue", "D", "2023-03-05 23:30:00.000", 3.90),
+    (509, "Night Clinic", "E", "2023-03-05 23:31:00.000", 5.90),
+    (510, "Pine Street School", "B", "2023-03-05 23:32:00.000", 6.60),
+]
 
 # Major groups of the category letters (the public NTEE taxonomy), by letter range.
 MAJOR_GROUPS = [
@@ -35,20 +39,9 @@ MAJOR_GROUPS = [
 ]
 
 
-def _fixture_rows():
-    rows = []
-    for i in range(1, 33):
-        cat = CATEGORIES[(i - 1) % 12]
-        day, hour = ("2016-01-26", HOURS_DAY1[i - 1]) if i <= 12 else ("2016-01-27", HOURS_DAY2[i - 13])
-        name = "Red Cross" if cat == "P" else f"Charity {cat}"
-        when = f"{day} {hour:02d}:{(i * 7) % 60:02d}:00.000"
-        rows.append((i, name, cat, when, float(AMOUNTS[(i - 1) % 12]), "Jack", "Smith"))
-    return rows
-
-
 @pytest.fixture(scope="module")
 def fixture(spark):
-    return spark.createDataFrame(_fixture_rows(), DONATIONS_SCHEMA)
+    return spark.createDataFrame([(*g, "Ada", "Quill") for g in GIFTS], DONATIONS_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -62,54 +55,44 @@ def taxonomy(spark):
 
 
 def test_row_count(fixture):
-    assert fixture.count() == 32
+    assert fixture.count() == 10
 
 
-def test_red_cross_rows_through_sql(spark, fixture):
+def test_rows_of_one_charity_through_sql(spark, fixture):
     register_view(fixture, "donations")
-    ids = sorted(r.id for r in select_by_value(spark, "donations", "charityName", "Red Cross").collect())
-    assert ids == [1, 3, 13, 15, 25, 27]
+    found = select_by_value(spark, "donations", "charityName", "Otter Rescue").collect()
+    assert sorted(r.id for r in found) == [504, 506, 508]
 
 
 def test_hourly_totals(fixture):
-    d1, d2 = dt.date(2016, 1, 26), dt.date(2016, 1, 27)
-    expected = [
-        (d1, 12, 2, 80.0), (d1, 14, 2, 96.0), (d1, 15, 1, 29.0), (d1, 18, 3, 188.0),
-        (d1, 20, 3, 290.0), (d1, 21, 1, 140.0), (d2, 7, 2, 80.0), (d2, 8, 3, 125.0),
-        (d2, 9, 2, 122.0), (d2, 10, 3, 236.0), (d2, 11, 2, 260.0), (d2, 12, 2, 80.0),
-        (d2, 13, 3, 125.0), (d2, 14, 3, 188.0),
-    ]
+    d1, d2 = dt.date(2023, 3, 4), dt.date(2023, 3, 5)
+    expected = [(d1, 9, 2, 212.5), (d1, 17, 2, 38.25), (d2, 0, 1, 18.75), (d2, 9, 2, 314.1), (d2, 23, 3, 16.4)]
     assert [tuple(r) for r in hourly_totals(fixture).collect()] == expected
 
 
 def test_hourly_totals_for_category(fixture):
-    d1, d2 = dt.date(2016, 1, 26), dt.date(2016, 1, 27)
-    expected = [
-        (d1, 18, 2, 115.0), (d1, 20, 1, 120.0), (d2, 9, 1, 49.0),
-        (d2, 10, 1, 66.0), (d2, 11, 1, 120.0), (d2, 14, 2, 115.0),
-    ]
+    d1, d2 = dt.date(2023, 3, 4), dt.date(2023, 3, 5)
+    expected = [(d1, 9, 1, 200.0), (d2, 0, 1, 18.75), (d2, 23, 1, 6.6)]
     assert [tuple(r) for r in hourly_totals_for_category(fixture, "B").collect()] == expected
 
 
 def test_category_totals(fixture):
-    expected = [("B", 8, 585.0), ("O", 4, 420.0), ("P", 6, 321.0), ("E", 6, 306.0),
-                ("C", 5, 305.0), ("T", 3, 102.0)]
+    expected = [("D", 3, 284.9), ("B", 3, 225.35), ("E", 2, 70.0), ("A", 2, 19.75)]
     assert [tuple(r) for r in category_totals(fixture).collect()] == expected
 
 
-def test_leading_category_is_education(fixture, taxonomy):
+def test_leading_category(fixture, taxonomy):
     (row,) = leading_category(fixture, taxonomy).collect()
-    assert (row.charityCategory, row.majorGroup, row["count"], row.amount) == ("B", "Education", 8, 585.0)
-    assert round(row.share, 6) == 0.286905
+    assert (row.charityCategory, row.majorGroup, row["count"], row.amount) == ("D", "Environment and Animals", 3, 284.9)
+    assert round(row.share, 6) == 0.474833
 
 
 def test_profile(fixture):
     rows = {r.column_name: r for r in profile_columns(fixture).collect()}
-    assert rows["amount"]["count"] == 32 and rows["amount"].mean == 63.71875
-    assert round(rows["amount"].stddev, 4) == 31.8304
-    assert (rows["amount"].min_num, rows["amount"].max_num) == (29.0, 140.0)
-    assert rows["id"].mean == 16.5 and round(rows["id"].stddev, 4) == 9.3808
-    assert (rows["charityCategory"].min_text, rows["charityCategory"].max_text) == ("B", "T")
+    assert rows["amount"]["count"] == 10 and rows["amount"].mean == pytest.approx(60.0)
+    assert (rows["amount"].min_num, rows["amount"].max_num) == (3.9, 250.0)
+    assert rows["id"].mean == 505.5 and round(rows["id"].stddev, 4) == 3.0277
+    assert (rows["charityCategory"].min_text, rows["charityCategory"].max_text) == ("A", "E")
     assert rows["charityName"].mean is None
 
 

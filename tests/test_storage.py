@@ -66,6 +66,15 @@ def test_upsert_day_by_day_equals_all_at_once_and_is_idempotent(spark, small_dir
     assert_same_rows(_rows(again), expected)
 
 
+def test_upsert_counts_objects_that_land_later_on_a_merged_day(spark, small_dir, scratch):
+    lines = landing_lines(spark, small_dir)
+    expected = _rows(hourly_totals(landed_records(lines), ordered=False))
+    store = os.path.join(scratch, "store")
+    storage.upsert_hourly_totals(lines.where(F.hour("arrived_at") < 12), store)
+    assert_same_rows(_rows(storage.upsert_hourly_totals(lines, store)), expected)
+    assert_same_rows(_rows(storage.upsert_hourly_totals(lines, store)), expected)
+
+
 def test_upsert_ignores_a_version_that_never_committed(spark, small_dir, scratch):
     lines = landing_lines(spark, small_dir)
     store = os.path.join(scratch, "store")

@@ -1,5 +1,7 @@
 """Streaming jobs: final results equal the batch answer, across a restart."""
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from compare import assert_same_rows
 from donata.operators.totals import hourly_totals
 from donata.plans.storage import read_ingested
 from donata.sources.json_lines import landed_records
-from donata.sources.tables import read_landing
+from donata.sources.tables import LANDING_SCHEMA, read_landing
 from donata.streaming.landing_stream import (
     current_totals,
     landing_stream,
@@ -77,6 +79,27 @@ def test_watermarked_totals_never_exceed_full_totals(spark, small_dir, landing,
     assert final and all(count <= full[key] for key, count in final.items())
 
 
+def test_a_far_future_time_does_not_finalize_other_hours(spark, scratch):
+    # Made-up landing log: one object an hour, and one record dated 2099 in the third.
+    def finalized(name, extra):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        for i in range(12):
+            at = dt.datetime(2025, 5, 1, i, 30)
+            times = [f"2025-05-01 {i:02d}:10:00.000"] + (["2099-01-01 00:00:00.000"] if extra and i == 2 else [])
+            rows = [("b", f"o{i}", k, at, json.dumps({"id": i, "dateCompleted": t, "amount": 1.0})) for k, t in enumerate(times)]
+            part = os.path.join(folder, f"part-{i:03d}.parquet")
+            spark.createDataFrame(rows, LANDING_SCHEMA).coalesce(1).toPandas().to_parquet(part, coerce_timestamps="us")
+            os.utime(part, (1_000_000 + i, 1_000_000 + i))
+        out = os.path.join(scratch, f"{name}-out")
+        start_watermarked_hourly_totals(
+            landing_stream(spark, folder, 1), out, os.path.join(scratch, f"{name}-cp"), lateness="2 hours"
+        ).awaitTermination()
+        return sorted((r.hour, r["count"]) for r in spark.read.parquet(out).collect())
+
+    assert finalized("clean", False) == finalized("future", True) == [(h, 1) for h in range(9)]
+
+
 def test_current_totals_before_anything_lands(spark, scratch):
     got = current_totals(spark, os.path.join(scratch, "none"), ["charityCategory"],
                          {"charityCategory": T.StringType()})
