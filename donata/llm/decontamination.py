@@ -212,7 +212,7 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _adding(index):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             data, offsets = ta.utf8_bytes(ta.field(batch.column(0), "text"))
             before = batch.column(1).to_pylist()
             found = [b + more for b, more in zip(before, items_in(index.value, data, offsets), strict=True)]

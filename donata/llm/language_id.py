@@ -210,7 +210,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             languages, scores = identify(shared.value, *ta.utf8_bytes(ta.field(batch.column(0), "text")))
             yield pa.record_batch([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 

@@ -204,7 +204,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             texts = [main_text(p or "") for p in ta.field(batch.column(0), "html").to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["row", "text", "n_chars"])
 

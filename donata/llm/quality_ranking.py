@@ -101,7 +101,7 @@ def ranked(docs: DataFrame, labels: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             yield pa.record_batch([batch.column(0), pa.array(features(*ta.utf8_bytes(batch.column(1))) @ shared.value, pa.float64())], ["doc_id", "raw"])
 
     rows = docs.select("doc_id", "text")

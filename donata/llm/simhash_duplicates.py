@@ -61,7 +61,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def _fingerprints(shingle: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             data, offsets = ta.utf8_bytes(batch.column(1))
             out = [fingerprint(data[a:b].tobytes(), shingle) for a, b in itertools.pairwise(offsets)]
             yield pa.record_batch([batch.column(0), pa.array(np.array(out, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])

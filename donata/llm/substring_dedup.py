@@ -32,7 +32,7 @@ from donata.llm import text_arrays as ta
 from donata.llm.tables import documents, extended, packed, unpacked
 
 #: Text bytes per chunk: what one task holds in numpy arrays at a time.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 #: Text bytes whose hashes one bucket owns: its block index takes a few MB.
 BUCKET_BYTES = 256 << 20
 

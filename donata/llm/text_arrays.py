@@ -8,6 +8,7 @@ no Python string is made per word.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ import pyarrow.compute as pc
 #: Bytes hashed at a time, which bounds the temporary arrays of 8 bytes per byte of text.
 SEGMENT_BYTES = 1 << 20
 
+#: Bytes of a batch of rows that operators work on at a time.
+BATCH_BYTES = 4 << 20
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -33,6 +37,14 @@ def byte_values_of(same_as: dict[int, int]) -> np.ndarray:
     return values
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that arrays made from a batch stay small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offset at which each begins, plus the end; a null is an empty text."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

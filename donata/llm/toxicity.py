@@ -184,7 +184,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, languages: LanguageModel
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, languages = shared.value
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             text = ta.utf8_bytes(batch.column(1))
             columns = [batch.column(0), pa.array(identify(languages, *text)[0], pa.string()), pa.array(logits(model, *text).astype(np.float64))]
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "logit"])
