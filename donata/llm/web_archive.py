@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donata.llm.text_arrays import small_batches
 from donata.plans.workspace import fresh_dir
 
 #: Records that the dictionary is trained on, at most, the longest of them, and the dictionary's size.
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         head = [struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary]
-        for batch in batches:
+        for batch in small_batches(batches):
             frames = [writer.compress(warc_record(*row, date)) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
             yield pa.record_batch([pa.array(head * bool(frames) + frames, pa.binary())], ["frame"])
             head = head * (not frames)
