@@ -1,9 +1,7 @@
 """The charity category taxonomy: one upper-case letter per category, ten major groups.
 
-The lookup is joined by exact letter. It is broadcast because its size is
-bounded: it is cut to rows whose letter is a single upper-case A-Z, and the
-taxonomy holds each letter once, so it never exceeds 26 rows however the
-donations grow, and a lookup never multiplies a donation.
+The lookup is joined by exact letter, each of which the taxonomy holds once. Reports
+total the donations by category first and label the totals, so the join sees few rows.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from donata.functions.money import count_and_amount, minor_units
+from donata.functions.money import count_and_amount, from_minor_units, minor_units
 from donata.operators.totals import add_date_hour, order_by_amount_desc
 
 # Column names of the major groups in the side-by-side hourly pivot, by major group.
@@ -81,6 +79,29 @@ def major_group_totals(
     return out.orderBy(F.desc_nulls_last("amount"), F.asc_nulls_first("majorGroup"))
 
 
+def _labeled_hours(
+    df: DataFrame, taxonomy: DataFrame, category_col: str, time_col: str
+) -> DataFrame:
+    """``count`` and ``cents`` per date, hour and category, with the category's major group."""
+    totals = add_date_hour(df, time_col).groupBy("date", "hour", category_col).agg(
+        F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents")
+    )
+    return label_categories(totals, taxonomy, category_col)
+
+
+def hourly_totals_by_major_group(
+    df: DataFrame,
+    taxonomy: DataFrame,
+    category_col: str = "charityCategory",
+    time_col: str = "dateCompleted",
+) -> DataFrame:
+    """Count and money per major group (NULL: unlabelled) and completion (date, hour)."""
+    return (
+        _labeled_hours(df, taxonomy, category_col, time_col)
+        .groupBy("majorGroup", "date", "hour")
+        .agg(F.sum("count").alias("count"), from_minor_units(F.sum("cents")).alias("amount"))
+    )
+
 
 def hourly_major_group_pivot(
     df: DataFrame,
@@ -95,8 +116,8 @@ def hourly_major_group_pivot(
     falls in it. The pivot values are fixed, so it is one aggregate with one
     conditional sum per column rather than a pivot that first scans for values.
     """
-    labeled = label_categories(add_date_hour(df, time_col), taxonomy, category_col)
-    cents = minor_units("amount")
+    labeled = _labeled_hours(df, taxonomy, category_col, time_col)
+    cents = F.col("cents")
     sums = [
         (F.sum(F.when(F.col("majorGroup") == F.lit(group), cents)) / 100.0).alias(name)
         for group, name in MAJOR_GROUP_COLUMNS

@@ -154,10 +154,9 @@ def charity_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_totals_by_major_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly count and money per major group of the taxonomy."""
-    labeled = taxonomy.label_categories(
+    return taxonomy.hourly_totals_by_major_group(
         donations(spark, tables_dir), category_groups(spark, tables_dir)
     )
-    return totals.hourly_totals_by(labeled, "majorGroup")
 
 
 def major_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ followed by a marker element: trailing text after the object either breaks the
 array or displaces the marker, and the line is rejected. A line could only
 pass with trailing text by closing the array itself with the marker's exact
 text; a line that contains that text is checked again with a second marker,
-and no line can close the array with both. JSON types are read
+and no line can close the array with both. The variant parser also rejects
+objects that repeat a key, which the grammar allows: those lines are read with
+``from_json`` instead, and the last value of a key counts. JSON types are read
 with ``schema_of_variant`` on each known key: integers report ``BIGINT``
 (integers beyond 64 bits report ``DECIMAL`` and are rejected, as they do not
 fit the ``id`` column), numbers with a fraction or exponent ``DECIMAL`` or
@@ -85,6 +87,19 @@ def _closes_with(wrapped: Column, marker: str) -> Column:
     )
 
 
+def _last_values(line: Column) -> Column:
+    """The record fields of an object that repeats keys, as a variant; NULL unless the line is strict JSON."""
+    fields = "".join(f"{name}: variant, " for name, _ in RECORD_FIELDS)
+    names = ["allowSingleQuotes", "allowNonNumericNumbers", "allowComments", "allowUnquotedFieldNames"]
+    values = F.from_json(
+        F.concat(F.lit("["), line, F.lit(f'\n,{{"{_END_MARKER}": true}}]')),
+        f"array<struct<{fields}`{_END_MARKER}`: boolean>>",
+        dict.fromkeys(names, "false"),
+    )
+    closed = (F.size(values) == 2) & values[1][_END_MARKER] & ~line.contains(_END_MARKER)
+    return F.when(closed, F.to_variant_object(values[0]))
+
+
 def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Classify each line and extract the record fields.
 
@@ -96,15 +111,18 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     parsed = evaluate_once(lines, __wrapped=_wrap(line, _END_MARKER))
     wrapped = F.col("__wrapped")
+    is_object = F.ltrim(line, F.lit(_JSON_WS)).startswith("{")
     one_object = (
-        F.ltrim(line, F.lit(_JSON_WS)).startswith("{")
+        is_object
         & _closes_with(wrapped, _END_MARKER)
         & (~line.contains(_END_MARKER) | _closes_with(_wrap(line, _SECOND_MARKER), _SECOND_MARKER))
     )
     isolated = evaluate_once(
         parsed,
         __blank=line.rlike(_BLANK_PATTERN),
-        __obj=F.when(one_object, F.variant_get(wrapped, "$[0]", "variant")),
+        __obj=F.when(one_object, F.variant_get(wrapped, "$[0]", "variant")).when(
+            is_object & wrapped.isNull(), _last_values(line)
+        ),
     )
     obj = F.col("__obj")
     typed = evaluate_once(

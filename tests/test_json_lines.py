@@ -64,6 +64,11 @@ EDGE_LINES = [
     "\t",
     "",
     '{"dateCompleted": "2025-01-01", "donorFirstName": "Zoë", "donorLastName": null}',
+    '{"id": 1, "id": 2, "charityName": "x"}',
+    '{"note": 1, "note": {"a": 1, "a": 2}, "id": 3, "amount": 4.5}',
+    '{"id": 1, "id": "x"}',
+    '{"id": 1, "id": 2} x',
+    '{"id": 1, "id": 02}',
 ]
 
 
