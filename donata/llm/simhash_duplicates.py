@@ -64,7 +64,7 @@ def _fingerprints(shingle: int):
         for batch in ta.small_batches(batches):
             data, offsets = ta.utf8_bytes(batch.column(1))
             out = [fingerprint(data[a:b].tobytes(), shingle) for a, b in itertools.pairwise(offsets)]
-            yield pa.record_batch([batch.column(0), pa.array(np.array(out, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(np.array(out, np.uint64).view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
     return of_batches
 
@@ -150,6 +150,20 @@ def close_fingerprints(distinct: DataFrame, n: int, radius: int) -> DataFrame:
     return filed.groupBy("task").applyInArrow(_linked(radius), "node long, root long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``fingerprint`` of every row, with its group's ``root`` fingerprint and lowest doc_id."""
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    prints = rows.mapInArrow(_fingerprints(shingle), extended(rows.select("doc_id", "text_hash").schema, fingerprint="long"))
+    prints = stored(prints, "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    links = close_fingerprints(distinct.select("fingerprint"), distinct.count(), radius)
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = members.join(groups, "root").select("fingerprint", "root", "component_id")
+    return prints.join(groups, "fingerprint", "left")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
@@ -160,29 +174,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     a doc_id take part and get their group's id, null if no member has one. Repeated
     rows give repeated results, an empty table an empty one.
     """
-    prints = docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), extended(docs.select("doc_id").schema, fingerprint="long"))
-    prints = stored(prints, "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    links = close_fingerprints(distinct.select("fingerprint"), distinct.count(), radius)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = members.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, radius).select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the lowest doc_id.
 
-    Rows without a doc_id are kept, as no group can name them.
+    Rows are told apart by id and text, so every group keeps a document even if
+    other groups use the same id. A row without a doc_id stays only if no member of
+    its group has one, and of repeated rows one stays.
     """
-    groups = stored(near_duplicate_groups(docs, shingle, radius), "groups")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    groups = stored(_grouped(docs, shingle, radius).select("root", "doc_id", "text_hash"), "groups")
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    firsts = groups.groupBy("root").agg(F.min(member).alias("first")).select("first")
+    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(F.col("first.id")) & (F.xxhash64(docs["text"]) == F.col("first.hash")), "left_semi")
+    repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -99,11 +99,18 @@ def test_close_fingerprints_are_found_whatever_the_number_of_blocks():
             assert any(not flips & m for m in masks)
 
 
-def test_one_document_of_each_group_stays(docs, rows):
+def test_one_document_of_each_group_stays(docs):
     kept = simhash_duplicates.one_per_group(docs)
     groups = {r.component_id for r in simhash_duplicates.near_duplicate_groups(docs).collect()}
-    ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == sorted(g for g in groups if g is not None) and kept.columns == docs.columns
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(g or -1 for g in groups) and kept.columns == docs.columns
+
+
+def test_groups_keep_a_document_though_their_ids_repeat(spark):
+    draw = random.Random(8)
+    a, b, c, d = (_prose(draw, 80, "abcdefghij") for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (2, c), (3, c), (3, c), (None, a), (None, d), (None, d)]
+    kept = simhash_duplicates.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
 
 
 def test_languages(docs, rows):
