@@ -101,7 +101,8 @@ def train(data: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, epochs: int
     """Fit the network to labelled texts, showing both kinds equally often."""
     draw = np.random.default_rng(4)
     starts, ends, text_words = ta.find_words(data, offsets)
-    rows = word_rows(data, starts, ends)
+    slices = [slice(k, k + _SLICE) for k in range(0, max(len(starts), 1), _SLICE)]
+    rows = np.concatenate([word_rows(data, starts[k], ends[k]).astype(np.int32) for k in slices], axis=1)
     total = FILTERS * len(WIDTHS)
     model = ToxicityModel(
         np.pad((draw.standard_normal((ROWS, SIZE)) * 0.1).astype(np.float32), ((0, 1), (0, 0))),
