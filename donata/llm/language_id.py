@@ -189,13 +189,17 @@ def identify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tup
 
 
 def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 32768) -> dict[str, list[bytes]]:
-    """At most ``per_language`` whole texts of each ``lang``, none above ``max_bytes``, chosen by a hash of doc_id."""
+    """At most ``per_language`` whole texts of each ``lang``, none above ``max_bytes``, chosen by a hash of doc_id.
+
+    The counts by language go to every task, which thins its own rows before any move;
+    they are far smaller than the samples, which the caller holds anyway.
+    """
     usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes))
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     likely = place.cast("double") * F.col("n") < F.lit(float(2 * per_language)) * (1 << 40)  # about twice as many as needed
     order = Window.partitionBy("lang").orderBy(place, "doc_id")
-    chosen = usable.select("doc_id", "lang").join(counts, "lang").where(likely | (F.col("n") < 4 * per_language))
+    chosen = usable.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(likely | (F.col("n") < 4 * per_language))
     chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     rows = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text").collect()
     samples: dict[str, list[bytes]] = {}
