@@ -4,7 +4,8 @@ A text labelled good should score above one labelled poor. The model is linear i
 features of the text, and the chance that one text is preferred is the logistic
 function of the difference of their scores, so it is fitted by logistic loss on
 feature differences of random pairs. The line between keeping and dropping is a
-quantile of the scores of all documents: the level at which the labels agree best.
+quantile of the scores of all documents: the level at which the labels of all
+labelled documents agree best.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SAMPLE_DOCS = 5000
 SAMPLE_BYTES = 1 << 16
 #: Score from which on a document counts as good.
 GOOD_FROM = 0.3
+#: Width, in log-odds, of the steps in which labelled documents are counted.
+STEP = 0.01
 
 _PUNCTUATION = [b for b in range(33, 127) if not chr(b).isalnum()]
 _GROUPS = [np.arange(65, 91), np.arange(97, 123), np.arange(48, 58), np.arange(128, 256), np.array([10]), np.array([9, 32])]
@@ -80,11 +83,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     return rows["text"].combine_chunks(), rows["label"].to_numpy() == 1
 
 
-def _best_level(scores: np.ndarray, good: np.ndarray) -> float:
-    """The quantile of the scores below which calling texts poor agrees with most labels."""
-    order = np.argsort(scores, kind="stable")
-    right = np.concatenate(([good.sum()], good.sum() + np.cumsum(np.where(good[order], -1, 1))))
-    return float(right.argmax() / max(len(scores), 1))
+def _best_level(raw: DataFrame, labels: DataFrame) -> float:
+    """The quantile of the scores below which calling texts poor agrees with most of the ``labels``.
+
+    Every labelled document counts: the bounded sample that the model is fitted on
+    holds the two kinds in other shares than the corpus.
+    """
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
+    steps = raw.join(known, "doc_id").groupBy(F.floor(F.col("raw") / STEP).alias("step")).agg(F.count("*").alias("n"), F.sum("quality").alias("good"))
+    counts = np.array([(0, 0), *((r.n, r.good) for r in sorted(steps.collect(), key=lambda r: r.step))])
+    below, good = counts.cumsum(axis=0).T
+    return float(below[(below - 2 * good).argmax()] / max(below[-1], 1))
 
 
 def ranked(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -95,10 +104,7 @@ def ranked(docs: DataFrame, labels: DataFrame) -> DataFrame:
     no labels of both kinds all scores are equal and count as good.
     """
     texts, good = labelled_sample(docs, labels, "quality")
-    values = features(*ta.utf8_bytes(texts))
-    weights = fit(values, good)
-    level = _best_level(values @ weights, good)
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(fit(features(*ta.utf8_bytes(texts)), good))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.small_batches(batches):
@@ -106,7 +112,7 @@ def ranked(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     rows = docs.select("doc_id", "text")
     raw = stored(rows.mapInArrow(score, extended(docs.select("doc_id").schema, raw="double")), "scores")
-    line = raw.agg(F.percentile_approx("raw", F.lit(level), F.lit(10000))).first()[0] or 0.0
+    line = raw.agg(F.percentile_approx("raw", F.lit(_best_level(raw, labels)), F.lit(10000))).first()[0] or 0.0
     shifted = F.col("raw") - line + float(np.log(GOOD_FROM / (1 - GOOD_FROM)))
     return raw.select("doc_id", F.when(F.col("raw") >= line, F.greatest(1 / (1 + F.exp(-shifted)), F.lit(GOOD_FROM))).otherwise(1 / (1 + F.exp(-shifted))).alias("score"))
 

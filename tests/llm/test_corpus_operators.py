@@ -1,6 +1,7 @@
 """Operators on documents against plain Python versions, on small corpora that the tests make up."""
 
 import collections
+import functools
 import hashlib
 import itertools
 import random
@@ -234,6 +235,14 @@ def test_quality_is_learned(labelled):
     assert sum((r.score >= quality_ranking.GOOD_FROM) == bool(r.doc_id % 4) for r in known) > 0.95 * len(known)
 
 
+def test_quality_line_keeps_the_balance_of_all_labels(labelled, monkeypatch):
+    """A sample with as many poor texts as good ones must not move the line to the middle."""
+    docs, labels = labelled
+    monkeypatch.setattr(quality_ranking, "labelled_sample", functools.partial(quality_ranking.labelled_sample, per_class=100))
+    known = [r for r in quality_ranking.ranked(docs, labels.where("doc_id < 600")).collect() if 600 <= r.doc_id < 1000]
+    assert sum((r.score >= quality_ranking.GOOD_FROM) == bool(r.doc_id % 4) for r in known) > 0.95 * len(known)
+
+
 def test_toxicity_is_learned(labelled):
     docs, labels = labelled
     languages = language_id.train({})
