@@ -41,27 +41,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Words covered by three-word windows that occur at least twice.
 
-    Each window is one number: its hash, with its place in as many low bits as the
-    text needs. Sorted, equal windows are neighbours and keep their places.
+    Each window is its hash and its place. Sorted, equal windows are neighbours and
+    keep their places.
     """
     n = F.size(words)
-    above = F.call_function("shiftleft", F.lit(-1).cast("long"), F.ceil(F.log2(n)).cast("int"))
+    window = lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("place"))
 
-    def numbered(mask: Column) -> Column:
-        window = lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2]).bitwiseAND(mask).bitwiseOR(i.cast("long"))
-        return _let(F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window)), lambda ordered: covered(ordered, mask))
-
-    def covered(ordered: Column, mask: Column) -> Column:
-        place = lambda j: ordered[j].bitwiseAND(F.bitwise_not(mask)).cast("int")
-        again = F.filter(F.sequence(F.lit(1), n - 3), lambda j: ordered[j].bitwiseXOR(ordered[j - 1]).bitwiseAND(mask) == 0)
-        return union(F.sort_array(F.flatten(F.transform(again, lambda j: F.array(place(j - 1), place(j))))))
+    def covered(ordered: Column) -> Column:
+        again = F.filter(F.sequence(F.lit(1), n - 3), lambda j: ordered[j]["hash"] == ordered[j - 1]["hash"])
+        return union(F.sort_array(F.flatten(F.transform(again, lambda j: F.array(ordered[j - 1]["place"], ordered[j]["place"])))))
 
     def union(starts: Column) -> Column:
         start = F.struct(F.lit(0).alias("total"), F.lit(-3).alias("before"))
         step = lambda s, i: F.struct((s["total"] + F.least(F.lit(3), i - s["before"])).alias("total"), i.alias("before"))
         return F.aggregate(starts, start, step)["total"]
 
-    return F.when(n >= 4, _let(above, numbered)).otherwise(0)
+    return F.when(n >= 4, _let(F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window)), covered)).otherwise(0)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:

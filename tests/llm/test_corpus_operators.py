@@ -205,6 +205,13 @@ def test_rule_counts_and_verdicts(docs, rows):
     assert not any(r.kept and r.base_failed for r in got)
 
 
+def test_windows_of_long_texts_are_told_apart_by_their_whole_hash(spark):
+    """Hashes of the windows that start with these made-up words differ in their last 17 bits alone."""
+    words = ["k11922521", "b", "c", "k27759067", "b", "c", *(f"w{i}" for i in range(70_000))]
+    got = quality_rules.text_counts(spark.createDataFrame([(1, " ".join(words), None, None)], SCHEMA.removesuffix(", n_chars long"))).first()
+    assert (got.n_words, got.n_repeat_words) == (len(words), 0)
+
+
 def test_a_text_unlike_its_source_is_dropped(spark):
     draw = random.Random(2)
     usual = [(i, _prose(draw, 80, "abcdefghij"), "xa", "s") for i in range(300)]
