@@ -30,6 +30,9 @@ _WORD = re.compile(r"[a-z]+")
 
 #: Elements whose text isn't shown as text, and those without an end tag.
 _SILENT = {"head", "script", "style", "template", "noscript", "svg", "math", "iframe", "object", "canvas", "textarea", "select", "button"}
+#: Silent elements that reach to the end of the page if they are left open, and those that the next of their kind ends.
+_TO_THE_END = {"script", "style", "template", "iframe", "textarea"}
+_ENDED_BY_NEXT = {"button", "select", "noscript"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter output q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr img input br nobr".split())
 #: Elements that an element of the same group ends, if it was left open.
@@ -65,6 +68,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
     blocks, parts, linked, elements = [], [], 0, 0
     stack = [("", 0.0, 0, False)]  # name, score so far, number, whether in a link
     at, end = 0, len(page)
+    never_ended = set()  # silent elements without an end tag in the rest of the page
 
     def close_block() -> None:
         nonlocal linked
@@ -103,8 +107,14 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
             if place:
                 del stack[place:]
         elif name in _SILENT and not attributes.endswith("/"):
-            finish = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = finish.end() if finish else end if name != "head" else at
+            if name not in never_ended:
+                slash = "/?" if name in _ENDED_BY_NEXT else "/"
+                finish = re.compile(rf"<{slash}{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
+                if finish is None:
+                    never_ended.add(name)
+                    at = end if name in _TO_THE_END else at
+                elif finish[0][1] == "/":
+                    at = finish.end()
         elif name not in _VOID:
             ends = _ENDS_ITSELF.get(name, {"p"} if name not in _INLINE else ())
             while len(stack) > 1 and ends:

@@ -5,6 +5,8 @@ import hashlib
 import itertools
 import random
 
+import pytest
+
 from donata.llm import page_text, web_archive
 
 PAGE = """<html><head><title>T</title></head><body class="with-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a> <a href=/a>About</a></nav>
@@ -18,6 +20,20 @@ def test_main_text_of_a_page():
     assert page_text.main_text(PAGE) == "Cats & dogs\nFirst para with a link in it. More.\nShort.\nOne\nTwo"
 
 
+@pytest.mark.parametrize("name", ["button", "select", "noscript", "svg", "math", "object", "canvas"])
+def test_an_element_left_open_does_not_hide_the_article(name):
+    assert page_text.main_text(PAGE.replace("<nav>", f"<nav><{name} class=x>")) == page_text.main_text(PAGE)
+
+
+def test_a_button_left_open_ends_at_the_next():
+    page = PAGE.replace("<nav>", "<nav><button>Menu").replace("<footer>", "<footer><button>Top</button>")
+    assert page_text.main_text(page) == page_text.main_text(PAGE)
+
+
+def test_a_script_left_open_hides_the_rest():
+    assert page_text.main_text("<p>Some text of the page.<script>let a = 1 <p>More text.") == "Some text of the page."
+
+
 def test_cut_is_minimal():
     draw = random.Random(9)
     for _ in range(200):
