@@ -189,19 +189,26 @@ def identify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tup
 
 
 def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 32768) -> dict[str, list[bytes]]:
-    """At most ``per_language`` whole texts of each ``lang``, none above ``max_bytes``, chosen by a hash of doc_id.
+    """At most ``per_language`` whole texts of each ``lang``, of ``max_bytes`` on average at most.
 
-    The counts by language go to every task, which thins its own rows before any move;
-    they are far smaller than the samples, which the caller holds anyway.
+    Texts up to ``max_bytes`` come first, chosen by a hash of doc_id. Where a language
+    has too few of them, longer ones follow, the shortest first, while their bytes fit;
+    a language has one text at least, however long. The counts by language go to every
+    task, which thins its own rows before any move; they are far smaller than the
+    samples, which the caller holds anyway.
     """
-    usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes))
-    counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text", F.octet_length("text").alias("size"))
+    long = (F.col("size") > max_bytes).alias("long")
+    counts = usable.groupBy("lang", long).agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
     likely = place.cast("double") * F.col("n") < F.lit(float(2 * per_language)) * (1 << 40)  # about twice as many as needed
-    order = Window.partitionBy("lang").orderBy(place, "doc_id")
-    chosen = usable.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(likely | (F.col("n") < 4 * per_language))
-    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    rows = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text").collect()
+    order = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(max_bytes)), place, "doc_id")
+    chosen = usable.select("doc_id", "lang", "size", long).join(F.broadcast(counts), ["lang", "long"]).where(likely | (F.col("n") < 4 * per_language))
+    total = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    chosen = chosen.select("doc_id", "lang", "size", F.row_number().over(order).alias("place"), total.alias("total"))
+    chosen = chosen.where((F.col("place") == 1) | (F.col("place") <= per_language) & (F.col("total") <= per_language * max_bytes))
+    keys = ["doc_id", "lang", "size"]
+    rows = usable.join(F.broadcast(chosen.select(keys).distinct()), keys, "left_semi").select("lang", "text").collect()
     samples: dict[str, list[bytes]] = {}
     for lang, text in rows:
         samples.setdefault(lang, []).append(text.encode())

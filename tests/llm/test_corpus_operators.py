@@ -124,6 +124,13 @@ def test_languages(docs, rows):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_long_texts_teach_a_language_without_short_ones(spark):
+    sizes = {"xa": [10, 20, 1500], "xb": [1500, 1600, 1700], "xc": [9000, 9500]}
+    rows = [(i, "x" * n, lang) for lang in sizes for i, n in enumerate(sizes[lang])]
+    samples = language_id.sample_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=4, max_bytes=1000)
+    assert {lang: sorted(map(len, texts)) for lang, texts in samples.items()} == {"xa": [10, 20, 1500], "xb": [1500, 1600], "xc": [9000]}
+
+
 def test_code_lengths_follow_the_definition():
     """Bits of one text from counts taken by hand, over every context length."""
     samples = {"p": [b"abab abba"], "q": [b"bcbc"]}
