@@ -16,7 +16,7 @@ from donata.llm.tables import documents, stored
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents whose text is in no language that the corpus labels."""
+    """Drop documents without a letter, or whose text is unlike every language that the corpus labels."""
     return language_id.in_known_language(docs)
 
 

@@ -25,6 +25,8 @@ from donata.llm.tables import documents, extended, packed, unpacked
 UNKNOWN = "und"
 #: Context bytes at most.
 ORDER = 3
+#: Bits of a byte as it is. A text that takes more under every language is in none of them.
+PLAIN_BITS = 8.0
 #: Padded bytes scored at a time.
 BLOCK = 1 << 20
 
@@ -175,8 +177,11 @@ def code_lengths(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) ->
     return totals
 
 
-def identify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Language of each text and its probability if all languages are equally common."""
+def identify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most_bits: float = np.inf) -> tuple[list[str], np.ndarray]:
+    """Language of each text and its probability if all languages are equally common.
+
+    Texts that take more than ``most_bits`` a byte under every language are in none.
+    """
     n = len(offsets) - 1
     if not model.languages:
         return [UNKNOWN] * n, np.zeros(n)
@@ -185,6 +190,7 @@ def identify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tup
     gaps = np.minimum(bits - bits[np.arange(n), best][:, None], 1000)
     scores = 1 / np.exp2(-gaps).sum(axis=1)
     known = np.array([has_letter(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], bool)
+    known &= bits.min(axis=1) / np.maximum(np.diff(offsets), 1) <= most_bits
     return [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], np.where(known, scores, 0)
 
 
@@ -215,18 +221,18 @@ def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 3276
     return samples
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, most_bits: float = np.inf) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names.
 
     Texts are scored whole. A null text or one without a letter is ``und`` with
-    score 0, as is every text if no language was learned; of languages that tie,
-    the first by name is taken.
+    score 0, as is every text if no language was learned and one that takes more than
+    ``most_bits`` a byte; of languages that tie, the first by name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.small_batches(batches):
-            languages, scores = identify(shared.value, *ta.utf8_bytes(ta.field(batch.column(0), "text")))
+            languages, scores = identify(shared.value, *ta.utf8_bytes(ta.field(batch.column(0), "text")), most_bits)
             yield pa.record_batch([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
     rows = packed(docs)
@@ -239,8 +245,12 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in a language that their ``lang`` labels teach."""
-    return with_language(docs, train(sample_texts(docs))).where(F.col("lang_pred") != UNKNOWN).select(*[f"`{c}`" for c in docs.columns])
+    """The documents whose text is in a language that their ``lang`` labels teach.
+
+    Texts without a letter go, and those that no learned language describes in fewer
+    bits than they have. A language may stay if it is spelled much like a learned one.
+    """
+    return with_language(docs, train(sample_texts(docs)), PLAIN_BITS).where(F.col("lang_pred") != UNKNOWN).select(*[f"`{c}`" for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -131,6 +131,12 @@ def test_long_texts_teach_a_language_without_short_ones(spark):
     assert {lang: sorted(map(len, texts)) for lang, texts in samples.items()} == {"xa": [10, 20, 1500], "xb": [1500, 1600], "xc": [9000]}
 
 
+def test_texts_in_no_labelled_language_are_dropped(spark, docs, rows):
+    greek = spark.createDataFrame([(900, "Η γάτα κοιμάται στον ήλιο και τα παιδιά παίζουν στην αυλή.", None, None, None)], SCHEMA)
+    kept = {r.doc_id for r in language_id.in_known_language(docs.union(greek)).collect()}
+    assert 900 not in kept and kept >= {r[0] for r in rows if r[0] is not None and r[0] < 200}
+
+
 def test_code_lengths_follow_the_definition():
     """Bits of one text from counts taken by hand, over every context length."""
     samples = {"p": [b"abab abba"], "q": [b"bcbc"]}
