@@ -15,4 +15,7 @@ no expression for it.
 * ``toxicity``           - toxicity scores of a convolutional classifier
 * ``page_text``          - main text of web pages by minimum cut
 * ``web_archive``        - dictionary-compressed WARC archives
+* ``filter_audit``       - what each order of a corpus's filters removes, and how they overlap
+* ``whitening``          - embeddings whitened along their leading principal components
+* ``line_dedup``         - removal of lines that many documents share
 """

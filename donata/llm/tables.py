@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from donata.plans.workspace import fresh_dir
 
@@ -33,7 +33,7 @@ def packed(df: DataFrame, **used) -> DataFrame:
     return df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), *[c.alias(n) for n, c in used.items()])
 
 
-def extended(schema: StructType, **new: str) -> StructType:
+def extended(schema: StructType, **new: str | DataType) -> StructType:
     """A copy of the schema with further columns; ``schema`` itself stays as it is."""
     out = StructType(list(schema.fields))
     for name, kind in new.items():
