@@ -3,6 +3,8 @@
     spark-submit donata/cli.py report hourly_totals --tables <dir> --out <dir>
     spark-submit donata/cli.py ingest --tables <dir> --out <dir>
     spark-submit donata/cli.py upsert --tables <dir> --store <dir> [--through-day yyyy-MM-dd]
+    spark-submit donata/cli.py compact --store <dir> [--keep-days 7]
+    spark-submit donata/cli.py current --tables <dir> --store <dir>
     spark-submit donata/cli.py report-job --tables <dir> --out <dir> [--bucket b ...] [--key-prefix p]
     spark-submit donata/cli.py stream-ingest --landing <dir> --out <dir> --checkpoint <dir>
 
@@ -24,6 +26,8 @@ if __package__ in (None, ""):
 from pyspark.sql import SparkSession
 
 from donata.plans import reports, storage
+from donata.plans.current_records import merge_current_donations
+from donata.plans.hourly_store import HourlyTotalsStore, upsert_hourly_totals
 from donata.plans.report_job import run_donation_report
 from donata.streaming.landing_stream import landing_stream, start_ingest
 
@@ -56,6 +60,14 @@ def main(argv: list[str] | None = None) -> None:
     ups.add_argument("--store", required=True)
     ups.add_argument("--through-day")
 
+    fold = sub.add_parser("compact", help="fold all but the last landing days of stored hourly totals")
+    fold.add_argument("--store", required=True)
+    fold.add_argument("--keep-days", type=int, default=7)
+
+    now = sub.add_parser("current", help="merge landed records into the stored current record of each id")
+    now.add_argument("--tables", required=True)
+    now.add_argument("--store", required=True)
+
     job = sub.add_parser("report-job", help="the end-to-end batch report job")
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
@@ -79,9 +91,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         storage.ingest_donation_json(reports.landing_lines(spark, args.tables), args.out)
     elif args.command == "upsert":
-        storage.upsert_hourly_totals(
+        upsert_hourly_totals(
             reports.landing_lines(spark, args.tables), args.store, args.through_day
         )
+    elif args.command == "compact":
+        HourlyTotalsStore(spark, args.store).compact(args.keep_days)
+    elif args.command == "current":
+        merge_current_donations(reports.landing_lines(spark, args.tables), args.store)
     elif args.command == "report-job":
         run_donation_report(
             spark,

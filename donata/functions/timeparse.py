@@ -26,9 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donata.functions.once import evaluate_once
-
-# Characters trimmed from both ends of the text (Java's \s class).
-WHITE_SPACE = " \t\n\r\f\u000b"
+from donata.functions.text import trimmed
 
 # The accepted layout of a trimmed completion time.
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?$"
@@ -39,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def completion_time(text: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` of a completion-time text, or NULL."""
-    t = F.trim(_col(text), F.lit(WHITE_SPACE))
+    t = trimmed(text)
     n = F.length(t)
     # Drop a zone suffix: 'Z', or '+HH:MM' / '-HH:MM' (its sign sits six from the end).
     zoned = F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == ":")

@@ -8,9 +8,11 @@ summed in whole cents there too, so both engines give identical totals.
 
 from __future__ import annotations
 
+from donata.functions.text import WHITE_SPACE
+
 # Completion time: trimmed text of the accepted layout, built into a timestamp;
 # impossible dates fail the cast and give NULL.
-_TRIMMED = "trim(dateCompleted, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+_TRIMMED = f"trim(dateCompleted, '{WHITE_SPACE}')"
 _LAYOUT = r"\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?"
 _TIMED = "substr(t, 11, 1) IN (' ', 'T')"
 _TS = f"""CASE WHEN regexp_full_match(t, '{_LAYOUT}')
@@ -338,6 +340,32 @@ FROM months a LEFT JOIN months b
  AND b.m = a.m + INTERVAL 1 MONTH
 GROUP BY a.m"""
 
+UNUSUAL_HOURS = f"""WITH {PARSED},
+counts AS (SELECT d, h, count(id) AS n FROM parsed WHERE ts IS NOT NULL GROUP BY d, h),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM counts),
+filled AS (SELECT days.d, CAST(hours.h AS INTEGER) AS h, coalesce(n, 0) AS n
+  FROM days CROSS JOIN range(24) AS hours(h) LEFT JOIN counts ON counts.d = days.d AND counts.h = hours.h),
+compared AS (SELECT f.d, f.h, f.n, count(*) AS dates, avg(e.n) AS expected, stddev_samp(e.n) AS spread
+  FROM filled f JOIN filled e ON e.h = f.h AND e.d BETWEEN f.d - 28 AND f.d - 1 GROUP BY f.d, f.h, f.n)
+SELECT d AS date, h AS hour, n AS count, expected, (n - expected) / spread AS deviation
+FROM compared WHERE dates = 28 AND spread > 0 AND abs((n - expected) / spread) > 3"""
+
+CLEAN_DONATIONS = f"""WITH {PARSED},
+tidy AS (SELECT id, amount, ts, nullif(trim(charityName, '{WHITE_SPACE}'), '') AS name,
+    CASE WHEN regexp_full_match(trim(charityCategory, '{WHITE_SPACE}'), '[A-Za-z]')
+      THEN upper(trim(charityCategory, '{WHITE_SPACE}')) END AS code,
+    nullif(trim(donorFirstName, '{WHITE_SPACE}'), '') AS first, nullif(trim(donorLastName, '{WHITE_SPACE}'), '') AS last
+  FROM (SELECT DISTINCT {_COLS}, ts FROM parsed)),
+names AS (SELECT lower(name) AS k, name AS v FROM tidy WHERE name IS NOT NULL
+  GROUP BY k, v QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, v) = 1),
+codes AS (SELECT lower(name) AS k, code AS v FROM tidy WHERE name IS NOT NULL AND code IS NOT NULL
+  GROUP BY k, v QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, v) = 1),
+joined AS (SELECT tidy.*, names.v AS charityName, CASE WHEN name IS NULL THEN code ELSE codes.v END AS charityCategory
+  FROM tidy LEFT JOIN names ON names.k = lower(name) LEFT JOIN codes ON codes.k = lower(name))
+SELECT id, charityName, charityCategory, g.major_group AS majorGroup, ts AS completedAt, amount,
+  first AS donorFirstName, last AS donorLastName
+FROM joined LEFT JOIN {_LOOKUP} g ON charityCategory = g.letter"""
+
 # Report name -> reference SQL.
 ORACLES: dict[str, str] = {
     "add_date_hour": ADD_DATE_HOUR,
@@ -354,6 +382,7 @@ ORACLES: dict[str, str] = {
     "charity_hourly_totals": CHARITY_HOURLY_TOTALS,
     "charity_name_variants": CHARITY_NAME_VARIANTS,
     "charity_totals": CHARITY_TOTALS,
+    "clean_donations": CLEAN_DONATIONS,
     "daily_totals": DAILY_TOTALS,
     "distinct_donations": DISTINCT_DONATIONS,
     "donations_for_charity": DONATIONS_FOR_CHARITY,
@@ -388,6 +417,7 @@ ORACLES: dict[str, str] = {
     "top_charities_per_category": TOP_CHARITIES_PER_CATEGORY,
     "trailing_24h_totals": TRAILING_24H_TOTALS,
     "unparseable_times": UNPARSEABLE_TIMES,
+    "unusual_hours": UNUSUAL_HOURS,
     "validate_donations": VALIDATE_DONATIONS,
     "weekday_hour_totals": WEEKDAY_HOUR_TOTALS,
     "write_hourly_totals": HOURLY_TOTALS,

@@ -14,6 +14,8 @@ from donata.operators import landing, quality, ranking, sketches, taxonomy, time
 from donata.functions.timeparse import completion_date, completion_hour
 from donata.operators.profile import profile_columns as _profile
 from donata.plans import storage
+from donata.plans.current_records import merge_current_donations
+from donata.plans.hourly_store import HourlyTotalsStore, upsert_hourly_totals
 from donata.plans.report_job import run_donation_report
 from donata.plans.workspace import fresh_dir
 from donata.sources.json_lines import landed_records
@@ -281,6 +283,11 @@ def donor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.donor_sessions(donations(spark, tables_dir))
 
 
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more or fewer donations than the same hour had in the four weeks before."""
+    return timeseries.unusual_hours(donations(spark, tables_dir))
+
+
 # Sketches -----------------------------------------------------------------
 
 
@@ -380,6 +387,11 @@ def duplicate_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.duplicate_objects(landing_lines(spark, tables_dir))
 
 
+def landed_key_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key of the landed JSON objects with its value types and when each was seen."""
+    return landing.landed_key_types(landing_lines(spark, tables_dir))
+
+
 def landed_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records of the landing log with their location."""
     return landed_records(landing_lines(spark, tables_dir))
@@ -398,6 +410,12 @@ def write_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the clean donations table: no repeats, typed times, one name and category per charity."""
+    path = fresh_dir(spark, "clean-donations")
+    return storage.store_clean_donations(donations(spark, tables_dir), category_groups(spark, tables_dir), path)
+
+
 def export_category_totals_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write category totals as JSON Lines; return what was written."""
     return storage.export_category_totals_json(
@@ -410,14 +428,48 @@ def ingest_donation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.ingest_donation_json(landing_lines(spark, tables_dir), fresh_dir(spark, "ingest"))
 
 
+def repair_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the landing log, then load the quarantined lines that can be mended; return those records."""
+    root = fresh_dir(spark, "repair")
+    storage.ingest_donation_json(landing_lines(spark, tables_dir), root)
+    return storage.repair_quarantine(spark, root)
+
+
+def current_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a table with the current record of every id: merge the first half of the landing days, then the rest."""
+    lines, store = landing_lines(spark, tables_dir), fresh_dir(spark, "current-donations")
+    later = F.coalesce(landing.arrival_date() > F.lit(_landing_day(lines, 0.5)).cast("date"), F.lit(False))
+    merge_current_donations(lines.where(~later), store)
+    return merge_current_donations(lines.where(later), store)
+
+
 def hourly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep stored hourly totals current: merge the first half of the landing days, then the rest."""
     lines, store = landing_lines(spark, tables_dir), fresh_dir(spark, "hourly-upsert")
-    day = F.unix_date(landing.arrival_date())
-    middle = lines.agg(F.date_from_unix_date(((F.min(day) + F.max(day)) / 2).cast("int"))).first()[0]
+    middle = _landing_day(lines, 0.5)
     if middle is not None:
-        storage.upsert_hourly_totals(lines, store, through_day=middle.isoformat())
-    return storage.upsert_hourly_totals(lines, store)
+        upsert_hourly_totals(lines, store, through_day=middle)
+    return upsert_hourly_totals(lines, store)
+
+
+def compact_hourly_totals_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the last seven landing days of stored hourly totals readable; return the totals at the end of each.
+
+    The store is filled in two runs, as objects land, and compacted after each.
+    """
+    lines, store = landing_lines(spark, tables_dir), HourlyTotalsStore(spark, fresh_dir(spark, "hourly-store"))
+    store.merge(lines, through_day=_landing_day(lines, 0.9))
+    store.compact(keep=7)
+    store.merge(lines)
+    store.compact(keep=7)
+    return store.versions()
+
+
+def _landing_day(lines: DataFrame, share: float) -> str | None:
+    """The landing day that lies ``share`` of the way from the first to the last; None without lines."""
+    day = F.unix_date(landing.arrival_date())
+    found = lines.agg(F.date_from_unix_date((F.min(day) + share * (F.max(day) - F.min(day))).cast("int"))).first()[0]
+    return found.isoformat() if found else None
 
 
 def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,29 +2,29 @@
 
 * ``write_hourly_totals``  - hourly totals stored partitioned by date; a rerun
   replaces only the dates it recomputes (dynamic partition overwrite).
+* ``store_clean_donations`` - the clean donations table.
 * ``export_category_totals_json`` - category totals as JSON Lines files.
 * ``ingest_donation_json`` - valid landed records into a table partitioned by
   completion date and invalid lines into a quarantine, from one parse in one
   job; a rerun on the same input replaces both, so it never duplicates rows.
-* ``upsert_hourly_totals`` - keeps a stored hourly-totals table current by
-  merging the records of landing days not merged before.
+* ``repair_quarantine`` - records recovered from quarantined lines, added to the
+  ingested table.
 
 Each returns the stored result read back from storage with a declared schema.
 """
 
 from __future__ import annotations
 
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from donata.functions.money import minor_units
-from donata.functions.timeparse import completion_time
-from donata.operators.landing import arrival_date, split_landed_lines
+from donata.functions.timeparse import completion_date
+from donata.operators.cleaning import clean_donations
+from donata.operators.landing import split_landed_lines
 from donata.operators.totals import category_totals, hourly_totals
-from donata.sources.json_lines import landed_records
+from donata.plans.versions import VersionedTable
+from donata.sources.json_lines import repaired_records
 from donata.sources.tables import DONATIONS_SCHEMA
 
 HOURLY_SCHEMA = T.StructType(
@@ -65,6 +65,9 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# What identifies a landed line.
+LOCATION = ["bucket", "object_key", "line_no"]
+
 # One ingested dataset holds both tables: kind=record (partitioned by date) and kind=quarantine.
 LANDED_SCHEMA = T.StructType(
     [f for f in INGESTED_SCHEMA.fields if f.name != "date"]
@@ -78,39 +81,40 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
+def _ingested(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return spark.read.schema(LANDED_SCHEMA).parquet(root).where(F.col("kind") == kind)
+
+
+def _repaired(spark: SparkSession, root: str) -> VersionedTable:
+    """The records recovered from an ingested dataset's quarantine, stored beside it."""
+    return VersionedTable(spark, f"{root.rstrip('/')}-repaired", INGESTED_SCHEMA)
+
+
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The records table of an ingested dataset."""
-    return (
-        spark.read.schema(LANDED_SCHEMA)
-        .parquet(root)
-        .where(F.col("kind") == "record")
-        .select(*INGESTED_SCHEMA.fieldNames())
-    )
+    """The records table of an ingested dataset, repaired records included."""
+    records = _ingested(spark, root, "record").select(*INGESTED_SCHEMA.fieldNames())
+    repaired = _repaired(spark, root)
+    return records.unionByName(repaired.read()) if repaired.versions() else records
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined lines of an ingested dataset."""
-    return (
-        spark.read.schema(LANDED_SCHEMA)
-        .parquet(root)
-        .where(F.col("kind") == "quarantine")
-        .select(*QUARANTINE_SCHEMA.fieldNames())
-    )
+    """The quarantined lines of an ingested dataset that have not been repaired."""
+    lines = _ingested(spark, root, "quarantine").select(*QUARANTINE_SCHEMA.fieldNames())
+    repaired = _repaired(spark, root)
+    return lines.join(repaired.read(), LOCATION, "left_anti") if repaired.versions() else lines
 
 
-# Stored form of the upserted hourly totals: totals and ledger rows, in numbered versions.
-UPSERT_STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("cents", T.DoubleType()),
-        T.StructField("bucket", T.StringType()),
-        T.StructField("object_key", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("version", T.IntegerType()),
-    ]
-)
+def repair_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load what can be repaired of an ingested dataset's quarantine; returns the repaired records.
+
+    The whole quarantine is gone through each time and the repaired records are stored
+    anew, so a rerun adds none twice, and one after a new ingest takes up its lines.
+    """
+    lines = _ingested(spark, root, "quarantine").select(*LOCATION, "line")
+    records = repaired_records(lines).withColumn("date", completion_date("dateCompleted"))
+    table = _repaired(spark, root)
+    table.replace(records)
+    return table.read().drop("date")
 
 
 def read_hourly_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -134,6 +138,14 @@ def write_hourly_totals(donations: DataFrame, path: str) -> DataFrame:
     return read_hourly_totals(donations.sparkSession, path)
 
 
+def store_clean_donations(donations: DataFrame, taxonomy: DataFrame, path: str) -> DataFrame:
+    """Store the clean donations as a table at ``path``; a rerun replaces its rows."""
+    rows = clean_donations(donations, taxonomy)
+    table = VersionedTable(donations.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
 def export_category_totals_json(donations: DataFrame, path: str) -> DataFrame:
     """Write category totals as JSON Lines (replacing earlier output) and read them back.
 
@@ -165,90 +177,3 @@ def ingest_donation_json(lines: DataFrame, root: str) -> DataFrame:
         .parquet(root)
     )
     return read_ingested(lines.sparkSession, root)
-
-
-def _read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Every version of an upsert store (empty when the store does not exist yet)."""
-    try:
-        return spark.read.schema(UPSERT_STORE_SCHEMA).parquet(store_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], UPSERT_STORE_SCHEMA)
-
-
-def _latest_version(store: DataFrame) -> int:
-    """Number of the newest committed version (0 for an empty store).
-
-    A version whose write never committed has no visible files, so it is not seen.
-    """
-    latest = store.agg(F.max("version")).first()[0]
-    return int(latest or 0)
-
-
-def read_upserted_totals(spark: SparkSession, store_path: str) -> DataFrame:
-    """Current hourly totals of an upsert store: the newest committed version.
-
-    The version number is looked up first, so the read is pruned to that
-    version's folder however many older versions the store keeps.
-    """
-    store = _read_store(spark, store_path)
-    newest = _latest_version(store)
-    return store.where((F.col("version") == newest) & (F.col("kind") == "totals")).select(
-        "date", "hour", "count", (F.col("cents") / 100.0).alias("amount")
-    )
-
-
-def upsert_hourly_totals(
-    lines: DataFrame, store_path: str, through_day: str | None = None
-) -> DataFrame:
-    """Merge the records of not-yet-merged objects into stored hourly totals.
-
-    The store keeps the totals in minor units, so merges are exact, together with
-    a ledger of the merged objects. An object in the ledger is skipped before its
-    lines are parsed, so a run costs what has newly landed, a repeated run changes
-    nothing, and objects that land later on a day already merged still count.
-    Merging adds counts and amounts per (date, hour) and inserts new keys.
-    ``through_day`` (``yyyy-MM-dd``) limits the run to objects landed up to that
-    UTC day.
-
-    Each run writes a complete new version (``version=<n>``, totals and ledger
-    together, in one job) beside the one it read, never touching a committed
-    version: a run that fails leaves the previous version current, and the
-    next run replaces whatever the failed one left behind. Two runs racing
-    from the same version write the same content. Old versions stay until
-    the table's owner expires them.
-    """
-    spark = lines.sparkSession
-    store = _read_store(spark, store_path)
-    version = _latest_version(store)
-    current = store.where(F.col("version") == version)
-    applied = current.where(F.col("kind") == "ledger").select("bucket", "object_key")
-    if through_day is not None:
-        lines = lines.where(arrival_date() <= F.lit(through_day).cast("date"))
-    pending = lines.join(applied, ["bucket", "object_key"], "left_anti")
-    ts = completion_time("dateCompleted")
-    batch_totals = (
-        landed_records(pending)
-        .withColumn("__ts", ts)
-        .groupBy(F.to_date("__ts").alias("date"), F.hour("__ts").alias("hour"))
-        .agg(F.count("id").alias("count"), F.sum(minor_units("amount")).alias("cents"))
-    )
-    totals = current.where(F.col("kind") == "totals").select("date", "hour", "count", "cents")
-    merged = (
-        totals.unionByName(batch_totals)
-        .groupBy("date", "hour")
-        .agg(F.sum("count").alias("count"), F.sum("cents").alias("cents"))
-        .withColumn("kind", F.lit("totals"))
-    )
-    ledger = (
-        applied.unionByName(pending.select("bucket", "object_key").distinct())
-        .withColumn("kind", F.lit("ledger"))
-    )
-    (
-        merged.unionByName(ledger, allowMissingColumns=True)
-        .write.mode("overwrite")
-        .partitionBy("kind")
-        .parquet(f"{store_path.rstrip('/')}/version={version + 1}")
-    )
-    return read_upserted_totals(spark, store_path)

@@ -8,6 +8,8 @@ from donata.sources.json_lines import (
     read_json_declared,
     read_json_files,
     read_json_objects,
+    read_landed_objects,
+    repaired_records,
     valid_records,
 )
 from donata.sources.tables import (
@@ -33,9 +35,11 @@ __all__ = [
     "read_json_declared",
     "read_json_files",
     "read_json_objects",
+    "read_landed_objects",
     "read_landing",
     "read_taxonomy",
     "register_view",
+    "repaired_records",
     "select_by_value",
     "table_path",
     "valid_records",

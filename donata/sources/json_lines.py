@@ -30,11 +30,14 @@ fit the ``id`` column), numbers with a fraction or exponent ``DECIMAL`` or
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from donata.functions.once import evaluate_once
+from donata.functions.text import trimmed
 
 # The seven record fields and the Spark type each is loaded as.
 RECORD_FIELDS: list[tuple[str, str]] = [
@@ -55,6 +58,9 @@ _SECOND_MARKER = "donata:line-end-check"
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _JSON_WS = " \t\n\r"
 
+# What comes before the bucket (or the first folder) in an address.
+_SCHEME = r"^(?:[A-Za-z][\w.+-]*:)?/+"
+
 # A blank line holds nothing but white space (any Unicode white space).
 _BLANK_PATTERN = r"(?U)^\s*$"
 
@@ -87,17 +93,33 @@ def _closes_with(wrapped: Column, marker: str) -> Column:
     )
 
 
-def _last_values(line: Column) -> Column:
-    """The record fields of an object that repeats keys, as a variant; NULL unless the line is strict JSON."""
-    fields = "".join(f"{name}: variant, " for name, _ in RECORD_FIELDS)
-    names = ["allowSingleQuotes", "allowNonNumericNumbers", "allowComments", "allowUnquotedFieldNames"]
-    values = F.from_json(
-        F.concat(F.lit("["), line, F.lit(f'\n,{{"{_END_MARKER}": true}}]')),
-        f"array<struct<{fields}`{_END_MARKER}`: boolean>>",
-        dict.fromkeys(names, "false"),
-    )
-    closed = (F.size(values) == 2) & values[1][_END_MARKER] & ~line.contains(_END_MARKER)
-    return F.when(closed, F.to_variant_object(values[0]))
+def _known_fields(line: Column, single_quotes: bool = False) -> Column:
+    """The record fields of a JSON object as a variant, the last value of each key; NULL unless the line is one object.
+
+    This reads what the variant parser rejects: objects that repeat a key and, if asked
+    for, texts in single quotes. A field whose value repeats a key itself is read as an
+    object without content, which is no valid value for any field.
+    """
+    off = ["allowNonNumericNumbers", "allowComments", "allowUnquotedFieldNames"]
+    options = {"allowSingleQuotes": str(single_quotes).lower(), **dict.fromkeys(off, "false")}
+
+    def read(kind: str, marker: str) -> Column:
+        fields = "".join(f"{name}: {kind}, " for name, _ in RECORD_FIELDS)
+        wrapped = F.concat(F.lit("["), line, F.lit(f'\n,{{"{marker}": true}}]'))
+        return F.from_json(wrapped, f"array<struct<{fields}`{marker}`: boolean>>", options)
+
+    def ends_with(values: Column, marker: str) -> Column:
+        return F.coalesce((F.size(values) == 2) & values[1][marker], F.lit(False))
+
+    def fields(both: Column) -> Column:
+        values, texts = both["values"], both["texts"]
+        closed = ends_with(texts, _END_MARKER)
+        closed &= ~line.contains(_END_MARKER) | ends_with(read("string", _SECOND_MARKER), _SECOND_MARKER)
+        known = [F.coalesce(values[0][n], F.when(texts[0][n].isNotNull(), F.parse_json(F.lit("{}")))).alias(n) for n, _ in RECORD_FIELDS]
+        return F.when(closed, F.to_variant_object(F.struct(*known)))
+
+    both = F.struct(read("variant", _END_MARKER).alias("values"), read("string", _END_MARKER).alias("texts"))
+    return F.transform(F.array(both), fields)[0]  # reads the line once, however often its fields are used
 
 
 def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -121,7 +143,7 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         parsed,
         __blank=line.rlike(_BLANK_PATTERN),
         __obj=F.when(one_object, F.variant_get(wrapped, "$[0]", "variant")).when(
-            is_object & wrapped.isNull(), _last_values(line)
+            is_object & wrapped.isNull(), _known_fields(line)
         ),
     )
     obj = F.col("__obj")
@@ -151,6 +173,90 @@ def parse_landed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def key_types(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per line, top-level ``key`` and ``json_type`` of its value, for every line that is one JSON object.
+
+    No schema is assumed. Types are string, integer (written without fraction or
+    exponent), number, boolean, null, object and array. If a line repeats a key, each
+    type that it has there gives one row. Lines with an object inside that repeats a key
+    itself are typed by their values' text, where a text like "5" reads as its content.
+    """
+    line = F.col(line_col)
+
+    def read(kind: str, marker: str = _END_MARKER) -> Column:
+        off = ["allowSingleQuotes", "allowNonNumericNumbers", "allowComments", "allowUnquotedFieldNames"]
+        wrapped = F.concat(F.lit("["), line, F.lit(f'\n,{{"{marker}": true}}]'))
+        objects = F.from_json(wrapped, f"array<map<string,{kind}>>", dict.fromkeys(off, "false"))
+        return F.when((F.size(objects) == 2) & F.map_contains_key(objects[1], marker), objects[0])
+
+    def by_text(text: Column) -> Column:
+        return (
+            F.when(text.isNull(), "null")
+            .when(text.startswith("{"), "object")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.rlike(_INTEGER_TEXT), "integer")
+            .when(text.rlike(_NUMBER_TEXT), "number")
+            .otherwise("string")
+        )
+
+    def by_value(entry: Column) -> Column:
+        found = F.schema_of_variant(entry["value"])
+        # Whole numbers are BIGINT up to 18 digits; for longer ones and exponents the text decides.
+        long = found.rlike(r"^DECIMAL\((?:19|[23]\d),0\)$") | (found == "DOUBLE")
+        return (
+            F.when(found == "BIGINT", "integer")
+            .when(long, by_text(read("string")[entry["key"]]))
+            .when(found.startswith("DECIMAL"), "number")
+            .when(found == "VOID", "null")
+            .when(found.startswith("OBJECT"), "object")
+            .when(found.startswith("ARRAY"), "array")
+            .otherwise(F.lower(found))
+        )
+
+    def typed(entries: Column, kind) -> Column:
+        return F.array_distinct(F.transform(entries, lambda e: F.struct(e["key"].alias("key"), kind(e).alias("json_type"))))
+
+    kept = [c for c in lines.columns if c != line_col]
+    whole = ~line.contains(_END_MARKER) | read("string", _SECOND_MARKER).isNotNull()
+    objects = evaluate_once(lines, __values=F.when(F.ltrim(line, F.lit(_JSON_WS)).startswith("{") & whole, F.map_entries(read("variant"))))
+    texts = F.when(F.ltrim(line, F.lit(_JSON_WS)).startswith("{") & whole, F.map_entries(read("string")))
+    types = F.coalesce(typed(F.col("__values"), by_value), typed(texts, lambda e: by_text(e["value"])))
+    return objects.select(*kept, F.inline(types))
+
+
+# How JSON writes a whole number, and any number.
+_INTEGER_TEXT = r"^-?(?:0|[1-9][0-9]*)$"
+_NUMBER_TEXT = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+
+
+def repaired_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The records of invalid lines whose faults can be mended without guessing.
+
+    Mended are single quotes in place of double quotes, and an ``id`` or ``amount`` given
+    as text that is a JSON number once trimmed. A line is returned, with the columns of
+    ``lines`` and the seven fields, if it is valid after that. Valid and blank lines are
+    left out, as are lines with any other fault.
+    """
+    line = F.col(line_col)
+    broken = parse_landed_lines(lines, line_col).where(F.col("status").isin("not_json", "bad_type")).select(*lines.columns)
+    opened = evaluate_once(broken, __obj=F.when(F.ltrim(line, F.lit(_JSON_WS)).startswith("{"), _known_fields(line, single_quotes=True)))
+    names = [name for name, _ in RECORD_FIELDS]
+    raw = {f"__t_{n}": F.schema_of_variant(F.variant_get("__obj", f"$.{n}", "variant")) for n in names}
+    typed = evaluate_once(opened.where("__obj is not null"), **raw)
+    good, values = F.lit(True), {}
+    for name, kind in RECORD_FIELDS:
+        value = F.try_variant_get("__obj", f"$.{name}", kind)
+        ok = _type_ok(F.col(f"__t_{name}"), kind)
+        if kind != "string":
+            text = trimmed(F.try_variant_get("__obj", f"$.{name}", "string"))
+            number = F.when(text.rlike(_INTEGER_TEXT if kind == "bigint" else _NUMBER_TEXT), text.try_cast(kind))
+            is_text = F.col(f"__t_{name}") == "STRING"
+            value, ok = F.when(is_text, number).otherwise(value), ok | (is_text & number.isNotNull())
+        good, values[name] = good & ok, value
+    return typed.where(good).select(*lines.columns, *[v.alias(n) for n, v in values.items()])
+
+
 def landed_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid records of the landing log: location columns plus the seven fields.
 
@@ -240,3 +346,28 @@ def read_json_objects(
     glob patterns. Reads as :func:`read_json_files` does.
     """
     return read_json_files(spark, object_uris(bucket, keys, scheme), schema, strict)
+
+
+def read_landed_objects(spark: SparkSession, addresses: str | list[str], root: str = "") -> DataFrame:
+    """Read JSON Lines objects by address and keep the bucket and object key that each record came from.
+
+    An address is the URI of one object or of any folder above, as in
+    ``s3a://bucket/donations/2025-01/``. The bucket is the URI's authority and the object
+    key its path. For objects that were copied to another file system, ``root`` is the
+    URI of the folder that holds one folder per bucket.
+
+    One row per line that isn't blank, with the seven record fields typed and
+    ``_corrupt_record``, as :func:`read_json_declared` gives them.
+    """
+    found = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(addresses)
+    # Spark gives each file's address percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    above = re.sub(_SCHEME, "", root).rstrip("/")
+    below = F.ltrim(F.substring(F.regexp_replace(path, _SCHEME, ""), len(above) + 1, 1 << 30), F.lit("/"))
+    lines = found.select(
+        F.substring_index(below, "/", 1).alias("bucket"),
+        F.regexp_replace(below, "^[^/]*/", "").alias("object_key"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    return read_json_declared(lines).drop("line_no")

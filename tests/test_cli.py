@@ -3,6 +3,8 @@ import os
 from compare import assert_same_rows
 from donata import cli
 from donata.plans import reports
+from donata.plans.current_records import read_current_donations
+from donata.plans.hourly_store import HourlyTotalsStore
 
 
 def test_report_command_writes_the_report(spark, small_dir, scratch):
@@ -30,11 +32,16 @@ def test_job_commands(spark, small_dir, scratch):
     store = os.path.join(scratch, "store")
     cli.main(["upsert", "--tables", small_dir, "--store", store])
     cli.main(["upsert", "--tables", small_dir, "--store", store])
-    totals = [tuple(r) for r in storage.read_upserted_totals(spark, store).collect()]
+    cli.main(["compact", "--store", store, "--keep-days", "2"])
+    totals = [tuple(r) for r in HourlyTotalsStore(spark, store).totals().collect()]
     from donata.operators.totals import hourly_totals
 
     assert_same_rows(totals, [tuple(r) for r in hourly_totals(records, ordered=False).collect()])
 
+    current = os.path.join(scratch, "current")
+    cli.main(["current", "--tables", small_dir, "--store", current])
+    assert read_current_donations(spark, current).count() == records.select("id").where("id is not null").distinct().count()
+
     out = os.path.join(scratch, "job")
     cli.main(["report-job", "--tables", small_dir, "--out", out])
     assert os.path.isdir(os.path.join(out, "category_totals"))

@@ -28,7 +28,8 @@ REPORTS = [
     not in {
         "donations", "landing_lines", "category_groups", "write_hourly_totals",
         "export_category_totals_json", "ingest_donation_json", "hourly_totals_upsert",
-        "donation_report_run",
+        "donation_report_run", "clean_donations", "compact_hourly_totals_store", "current_donations",
+        "repair_quarantined_lines",
     }
 ]
 

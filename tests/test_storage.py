@@ -1,5 +1,6 @@
 """Stored outputs: reruns, round trips and idempotent merges."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,8 +9,11 @@ from compare import assert_same_rows
 from donata.operators.landing import arrival_date
 from donata.operators.totals import category_totals, hourly_totals
 from donata.plans import storage
+from donata.plans.current_records import merge_current_donations
+from donata.plans.hourly_store import HourlyTotalsStore, upsert_hourly_totals
 from donata.plans.reports import donations, landing_lines
 from donata.sources.json_lines import landed_records
+from donata.sources.tables import LANDING_SCHEMA
 
 
 def _rows(df):
@@ -49,42 +53,142 @@ def test_ingest_rerun_writes_no_duplicates(spark, odd_dir, scratch):
     assert len(keys) == len(first)
 
 
+def _landing_days(lines):
+    return sorted(r[0].isoformat() for r in lines.select(arrival_date()).distinct().collect())
+
+
 def test_upsert_day_by_day_equals_all_at_once_and_is_idempotent(spark, small_dir, scratch):
     lines = landing_lines(spark, small_dir)
     expected = _rows(hourly_totals(landed_records(lines), ordered=False))
-    store = os.path.join(scratch, "store")
-    days = sorted(
-        r[0].isoformat()
-        for r in landed_records(lines, keep=["arrived_at"]).select(arrival_date()).distinct().collect()
-    )
+    path = os.path.join(scratch, "store")
+    days = _landing_days(lines)
     for day in days[:3]:
-        storage.upsert_hourly_totals(lines, store, through_day=day)
-    storage.upsert_hourly_totals(lines, store, through_day=days[2])
-    final = storage.upsert_hourly_totals(lines, store)
-    assert_same_rows(_rows(final), expected)
-    again = storage.upsert_hourly_totals(lines, store)
-    assert_same_rows(_rows(again), expected)
+        upsert_hourly_totals(lines, path, through_day=day)
+    upsert_hourly_totals(lines, path, through_day=days[2])
+    assert_same_rows(_rows(upsert_hourly_totals(lines, path)), expected)
+    assert_same_rows(_rows(upsert_hourly_totals(lines, path, through_day=days[2])), expected)
+    assert_same_rows(_rows(upsert_hourly_totals(lines, path)), expected)
 
 
 def test_upsert_counts_objects_that_land_later_on_a_merged_day(spark, small_dir, scratch):
     lines = landing_lines(spark, small_dir)
-    expected = _rows(hourly_totals(landed_records(lines), ordered=False))
-    store = os.path.join(scratch, "store")
-    storage.upsert_hourly_totals(lines.where(F.hour("arrived_at") < 12), store)
-    assert_same_rows(_rows(storage.upsert_hourly_totals(lines, store)), expected)
-    assert_same_rows(_rows(storage.upsert_hourly_totals(lines, store)), expected)
+    arrivals = sorted(r[0] for r in lines.select("arrived_at").distinct().collect())
+    path = os.path.join(scratch, "store")
+    for cut in (arrivals[len(arrivals) // 3], arrivals[len(arrivals) // 2], arrivals[-1]):
+        got = _rows(upsert_hourly_totals(lines.where(F.col("arrived_at") <= F.lit(cut)), path))
+        landed = landed_records(lines.where(F.col("arrived_at") <= F.lit(cut)))
+        assert_same_rows(got, _rows(hourly_totals(landed, ordered=False)))
 
 
-def test_upsert_ignores_a_version_that_never_committed(spark, small_dir, scratch):
+def test_upsert_ignores_a_version_that_never_finished(spark, small_dir, scratch):
     lines = landing_lines(spark, small_dir)
-    store = os.path.join(scratch, "store")
-    first = _rows(storage.upsert_hourly_totals(lines, store))
-    # What a run that died before committing leaves behind: only its temporary folder.
-    os.makedirs(os.path.join(store, "version=2", "_temporary", "0"))
-    assert_same_rows(_rows(storage.read_upserted_totals(spark, store)), first)
-    assert os.path.isdir(os.path.join(store, "version=1", "kind=ledger"))
-    again = _rows(storage.upsert_hourly_totals(lines, store))
-    assert_same_rows(again, first)
+    path = os.path.join(scratch, "store")
+    first = _rows(upsert_hourly_totals(lines, path))
+    # What a run that died leaves behind: rows in place, but not Spark's mark of a finished job.
+    HourlyTotalsStore(spark, path).table.read().write.parquet(os.path.join(path, "version=2"))
+    os.rename(os.path.join(path, "version=2", "_SUCCESS"), os.path.join(scratch, "mark"))
+    store = HourlyTotalsStore(spark, path)
+    assert store.table.versions() == [1]
+    assert_same_rows(_rows(store.totals()), first)
+    assert_same_rows(_rows(upsert_hourly_totals(lines, path)), first)
+
+
+def test_upsert_reads_only_recent_lines(spark, small_dir, scratch):
+    from test_plans import plan_text
+
+    store = HourlyTotalsStore(spark, scratch)
+    recent = store.recent(landing_lines(spark, small_dir), dt.date(2025, 12, 30), "2025-12-31")
+    pushed = next(line for line in plan_text(recent).splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThanOrEqual(arrived_at,2025-12-30" in pushed and "LessThan(arrived_at,2026-01-01" in pushed
+
+
+def test_compacted_store_keeps_the_last_days_readable(spark, small_dir, scratch):
+    lines = landing_lines(spark, small_dir)
+    days = _landing_days(lines)
+    store = HourlyTotalsStore(spark, os.path.join(scratch, "store"))
+    store.merge(lines, through_day=days[-4])
+    store.compact(keep=3)
+    store.merge(lines)
+    before = _rows(store.totals())
+    for _ in range(2):
+        store.compact(keep=3)
+        kept = store.versions()
+        assert sorted({r[0].isoformat() for r in kept.select("version").distinct().collect()}) == days[-3:]
+        for day in days[-3:]:
+            arrived = landed_records(lines.where(arrival_date() <= F.lit(day).cast("date")))
+            got = kept.where(F.col("version") == F.lit(day).cast("date")).drop("version")
+            assert_same_rows(_rows(got), _rows(hourly_totals(arrived, ordered=False)))
+        assert_same_rows(_rows(store.totals()), before)
+        assert len(store.table.versions()) == 1
+    # Another job's versions are left to the storage's own rules.
+    other = HourlyTotalsStore(spark, store.table.path)
+    other.merge(lines)
+    other.compact(keep=3)
+    assert len(store.table.versions()) == 2
+
+
+def test_a_landing_day_without_records_is_a_version_too(spark, scratch):
+    at = [dt.datetime(2025, 5, d, 9) for d in (1, 2, 3)]
+    texts = ['{"id":1,"amount":2.5,"dateCompleted":"2025-05-01 08:10:00"}', "broken", '{"id":2,"dateCompleted":"2025-05-01"}']
+    rows = [("b", f"k{i}", 1, a, t) for i, (a, t) in enumerate(zip(at, texts, strict=True))]
+    store = HourlyTotalsStore(spark, scratch)
+    store.merge(spark.createDataFrame(rows, LANDING_SCHEMA))
+    store.compact(keep=2)
+    first = dt.date(2025, 5, 1)
+    assert_same_rows(_rows(store.versions()), [
+        (dt.date(2025, 5, 2), first, 8, 1, 2.5), (dt.date(2025, 5, 3), first, 8, 1, 2.5), (dt.date(2025, 5, 3), first, 0, 1, None),
+    ])
+
+
+def _line(key, day, text, bucket="b", line_no=1):
+    return (bucket, key, line_no, dt.datetime(2025, 5, day), text)
+
+
+def test_the_last_delivery_of_an_id_counts_whatever_the_order(spark, scratch):
+    """All rows are made up: corrections, ties on arrival and a record that says nothing but its id."""
+    rows = [
+        _line("a", 1, '{"id":1,"amount":5,"charityName":"Old"}'),
+        _line("b", 3, '{"id":1,"amount":7}'),
+        _line("c", 2, '{"id":1,"amount":6,"charityName":"Late to the log"}'),
+        _line("a", 1, '{"id":2,"amount":1}', line_no=2),
+        _line("a", 1, '{"id":2,"amount":2}', line_no=3),
+        _line("é", 4, '{"id":3,"amount":1}'),
+        _line("z", 4, '{"id":3,"amount":2}'),
+        _line("a", 4, '{"id":3,"amount":3}', bucket="a"),
+        _line("a", 9, '{"amount":3}'),
+        _line("a", 9, '{"id":"1"}'),
+    ]
+    expected = [
+        (1, None, None, None, 7.0, None, None, dt.datetime(2025, 5, 3)),
+        (2, None, None, None, 2.0, None, None, dt.datetime(2025, 5, 1)),
+        (3, None, None, None, 1.0, None, None, dt.datetime(2025, 5, 4)),
+    ]
+    for n, order in enumerate(([rows], [rows[5:], rows[:5]], [rows[::2], rows[1::2], rows[:3]])):
+        path = os.path.join(scratch, f"current-{n}")
+        for part in order:
+            got = merge_current_donations(spark.createDataFrame(part, LANDING_SCHEMA), path)
+        assert_same_rows(_rows(got), expected)
+
+
+def test_repaired_lines_join_the_records_once(spark, scratch):
+    """Broken lines made up for the test: some can be mended, some would need a guess."""
+    mended = {
+        "{'id':' 12 ','amount':'1e2','charityName':'O\\'B \"q\"'}": (12, "O'B \"q\"", 100.0),
+        '{"id":4,"amount":" 45.00\\u00a0"}': (4, None, 45.0),
+        '{"id":9,"id":"7","charityName":" as given "}': (7, " as given ", None),
+    }
+    left = ['{"id":"012"}', '{"id":"1.0"}', '{"amount":"12,50"}', '{"amount":"ten"}', "{'id':1", "{'id':1} x", "{'charityName':5}", '{"amount":NaN}', '[{"id":"1"}]', "x"]
+    valid = ['{"id":1,"dateCompleted":"2025-05-01"}', '{"amount":1.5}']
+    rows = [_line("k", 1, text, line_no=i) for i, text in enumerate([*mended, *left, *valid, "", "  "])]
+    lines = spark.createDataFrame(rows, LANDING_SCHEMA)
+    root = os.path.join(scratch, "landed")
+    storage.ingest_donation_json(lines, root)
+    assert storage.read_ingested(spark, root).count() == len(valid)
+    for _ in range(2):
+        got = storage.repair_quarantine(spark, root).collect()
+        assert {rows[r.line_no][4]: (r.id, r.charityName, r.amount) for r in got} == mended and len(got) == len(mended)
+        assert storage.read_ingested(spark, root).count() == len(valid) + len(mended)
+        assert sorted(r.line for r in storage.read_quarantine(spark, root).collect()) == sorted(left)
 
 
 def test_report_job_writes_every_step(spark, small_dir, scratch):
