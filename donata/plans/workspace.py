@@ -4,9 +4,9 @@ Jobs that write take explicit output paths. The report functions that have
 to write something before they can answer (an export, a stored table, a
 stream's checkpoint) put it in a new subfolder per call of a shared work
 root: the cluster's checkpoint folder (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``) when one is set, else the session's table
-warehouse (``spark.sql.warehouse.dir``). Both name storage every executor can
-reach; nothing is written to a machine-local temporary folder.
+``SparkContext.setCheckpointDir``). A cluster has to name one, as its machines don't
+share their own folders; a local session without one uses its table warehouse
+(``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     root = checkpoint_dir(spark)
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/donata-work"
 
 
