@@ -191,23 +191,28 @@ def items_in(index: _Index, data: np.ndarray, offsets: np.ndarray) -> list[list]
     return [[index.ids[o] for o in sorted(owners)] for owners in found]
 
 
-def with_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with ``benchmark_items``, an array of the ``item_id`` of every item that the text holds.
-
-    The array is empty for clean, null and empty texts, and if the benchmark is
-    empty. Items that are null or shorter than ``MIN_CHARS`` are passed over. A
-    repeated item is listed once for each id. A ``benchmark_items`` column is replaced.
-    """
+def _with_items(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Packed rows with ``benchmark_items``."""
     items = benchmark.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES) or 1
     id_type = items.schema["item_id"].dataType.simpleString()
-    rows = packed(docs).withColumn("benchmark_items", F.array().cast(f"array<{id_type}>"))
+    rows = rows.withColumn("benchmark_items", F.array().cast(f"array<{id_type}>"))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        index = docs.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in part], [r.text for r in part]))
+        index = rows.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in part], [r.text for r in part]))
         rows = rows.mapInArrow(_adding(index), rows.schema)
-    return unpacked(rows, "benchmark_items")
+    return rows
+
+
+def with_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with ``benchmark_items``, an array of the ``item_id`` of every item that the text holds.
+
+    The array is empty for clean, null and empty texts, and if the benchmark is
+    empty. Items that are null or shorter than ``MIN_CHARS`` are passed over. A
+    repeated item is listed once for each id. A ``benchmark_items`` column is replaced.
+    """
+    return unpacked(_with_items(packed(docs), benchmark), "benchmark_items")
 
 
 def _adding(index):
@@ -223,8 +228,7 @@ def _adding(index):
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no item of the benchmark, with their own columns."""
-    clean = with_benchmark_items(docs, benchmark).where(F.size("benchmark_items") == 0)
-    return clean.select(*[f"`{c}`" for c in docs.columns])
+    return unpacked(_with_items(packed(docs), benchmark).where(F.size("benchmark_items") == 0))
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -221,6 +221,18 @@ def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 3276
     return samples
 
 
+def _labelled(rows: DataFrame, model: LanguageModel, most_bits: float = np.inf) -> DataFrame:
+    """Packed rows with ``lang_pred`` and ``score``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.small_batches(batches):
+            languages, scores = identify(shared.value, *ta.utf8_bytes(ta.field(batch.column(0), "text")), most_bits)
+            yield pa.record_batch([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
+
+    return rows.mapInArrow(label, extended(rows.schema, lang_pred="string", score="double"))
+
+
 def with_language(docs: DataFrame, model: LanguageModel, most_bits: float = np.inf) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names.
 
@@ -228,15 +240,7 @@ def with_language(docs: DataFrame, model: LanguageModel, most_bits: float = np.i
     score 0, as is every text if no language was learned and one that takes more than
     ``most_bits`` a byte; of languages that tie, the first by name is taken.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.small_batches(batches):
-            languages, scores = identify(shared.value, *ta.utf8_bytes(ta.field(batch.column(0), "text")), most_bits)
-            yield pa.record_batch([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
-
-    rows = packed(docs)
-    return unpacked(rows.mapInArrow(label, extended(rows.schema, lang_pred="string", score="double")), "lang_pred", "score")
+    return unpacked(_labelled(packed(docs), model, most_bits), "lang_pred", "score")
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -249,8 +253,9 @@ def in_known_language(docs: DataFrame) -> DataFrame:
 
     Texts without a letter go, and those that no learned language describes in fewer
     bits than they have. A language may stay if it is spelled much like a learned one.
+    Repeated rows stay or go together, and all columns are kept as they are.
     """
-    return with_language(docs, train(sample_texts(docs)), PLAIN_BITS).where(F.col("lang_pred") != UNKNOWN).select(*[f"`{c}`" for c in docs.columns])
+    return unpacked(_labelled(packed(docs), train(sample_texts(docs)), PLAIN_BITS).where(F.col("lang_pred") != UNKNOWN))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,8 +4,8 @@ A text labelled good should score above one labelled poor. The model is linear i
 features of the text, and the chance that one text is preferred is the logistic
 function of the difference of their scores, so it is fitted by logistic loss on
 feature differences of random pairs. The line between keeping and dropping is a
-quantile of the scores of all documents: the level at which the labels of all
-labelled documents agree best.
+quantile of the scores of all documents, found where the labels agree best with the
+scores.
 """
 
 from __future__ import annotations
@@ -14,16 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donata.llm import text_arrays as ta
 from donata.llm.language_id import held_out
 from donata.llm.tables import documents, extended, stored
 
-#: Labelled documents of each kind that the model is fitted on, at most, and their longest text.
+#: Labelled documents of each kind that the model is fitted on, at most.
 SAMPLE_DOCS = 5000
+#: Longest text that is taken while there are enough others, and bytes of all texts that are taken.
 SAMPLE_BYTES = 1 << 16
+SAMPLE_TOTAL = 1 << 27
 #: Score from which on a document counts as good.
 GOOD_FROM = 0.3
 #: Width, in log-odds, of the steps in which labelled documents are counted.
@@ -72,28 +74,45 @@ def fit(values: np.ndarray, good: np.ndarray, pairs: int = 4096, steps: int = 60
     return weights / scale
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_DOCS, max_bytes: int = SAMPLE_BYTES) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts with their 0 or 1 ``label``: at most ``per_class`` of each, chosen by a hash of doc_id, none above ``max_bytes``."""
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_DOCS, max_bytes: int = SAMPLE_BYTES, total_bytes: int = SAMPLE_TOTAL
+) -> tuple[pa.Array, np.ndarray]:
+    """Whole texts with their 0 or 1 ``label``: at most ``per_class`` of each and ``total_bytes`` together.
+
+    Texts up to ``max_bytes`` come first, chosen by a hash of doc_id. Where a class has
+    too few of them, longer ones follow, the shortest first, while their bytes fit; a
+    class has one text at least, however long.
+    """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label")).dropDuplicates(["doc_id"])
-    chosen = None
-    for value in (0, 1):
-        part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        chosen = part if chosen is None else chosen.union(part)
-    rows = docs.where(F.octet_length("text") <= max_bytes).join(F.broadcast(chosen), "doc_id").select("text", "label").toArrow()
+    sizes = docs.where("text is not null").select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
+    order = [F.greatest("size", F.lit(max_bytes)), F.xxhash64("doc_id"), F.col("doc_id")]
+    parts = [sizes.where(F.col("label") == value).orderBy(*order).limit(per_class) for value in (0, 1)]
+    before = Window.partitionBy("label").orderBy(*order)
+    chosen = parts[0].union(parts[1]).select("*", F.row_number().over(before).alias("place"), F.sum("size").over(before).alias("total"))
+    chosen = chosen.where((F.col("place") == 1) | (F.col("total") <= total_bytes // 2)).select("doc_id", "size", "label").distinct()
+    texts = docs.select("doc_id", "text", F.octet_length("text").alias("size"))
+    rows = texts.join(F.broadcast(chosen), ["doc_id", "size"]).select("text", "label").toArrow()
     return rows["text"].combine_chunks(), rows["label"].to_numpy() == 1
 
 
 def _best_level(raw: DataFrame, labels: DataFrame) -> float:
-    """The quantile of the scores below which calling texts poor agrees with most of the ``labels``.
+    """The quantile of all scores below which texts count as poor.
 
-    Every labelled document counts: the bounded sample that the model is fitted on
-    holds the two kinds in other shares than the corpus.
+    The labelled documents say which score parts good from poor best: every one of them
+    counts, not only the sample that the model is fitted on. Where that score lies among
+    all documents is then counted over all of them, as the labels may favour one kind.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
     steps = raw.join(known, "doc_id").groupBy(F.floor(F.col("raw") / STEP).alias("step")).agg(F.count("*").alias("n"), F.sum("quality").alias("good"))
-    counts = np.array([(0, 0), *((r.n, r.good) for r in sorted(steps.collect(), key=lambda r: r.step))])
-    below, good = counts.cumsum(axis=0).T
-    return float(below[(below - 2 * good).argmax()] / max(below[-1], 1))
+    found = sorted(tuple(r) for r in steps.collect())
+    if not found:
+        return 0.0
+    places = np.array([s for s, _, _ in found], float)
+    below, good = np.cumsum([(0, 0), *((n, g) for _, n, g in found)], axis=0).T
+    best = int((below - 2 * good).argmax())
+    # Halfway between the last score that counts as poor and the first that doesn't.
+    edges = np.concatenate(([-np.inf], (places[:-1] + 1 + places[1:]) / 2, [np.inf]))
+    return raw.agg(F.avg((F.col("raw") < float(edges[best] * STEP)).cast("int"))).first()[0] or 0.0
 
 
 def ranked(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from donata.llm import text_arrays as ta
 from donata.llm.components import connected_components
-from donata.llm.tables import documents, extended, stored
+from donata.llm.tables import documents, extended, packed, stored, unpacked
 
 #: Fingerprints compared with each other at a time: a tile pair takes 2 MB of differences.
 TILE = 512
@@ -187,9 +187,10 @@ def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFra
     groups = stored(_grouped(docs, shingle, radius).select("root", "doc_id", "text_hash"), "groups")
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     firsts = groups.groupBy("root").agg(F.min(member).alias("first")).select("first")
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(F.col("first.id")) & (F.xxhash64(docs["text"]) == F.col("first.hash")), "left_semi")
+    rows = packed(docs, id=F.col("doc_id"), hash=F.xxhash64("text"))
+    kept = rows.join(firsts, F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash")), "left_semi")
     repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    return unpacked(kept if repeated.isEmpty() else kept.dropDuplicates(["id", "hash"]))
 
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:

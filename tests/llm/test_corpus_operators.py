@@ -263,6 +263,27 @@ def test_quality_line_keeps_the_balance_of_all_labels(labelled, monkeypatch):
     assert sum((r.score >= quality_ranking.GOOD_FROM) == bool(r.doc_id % 4) for r in known) > 0.95 * len(known)
 
 
+def test_quality_line_does_not_follow_the_share_of_poor_labels(spark):
+    """Made-up texts of which a tenth shout, with labels that are half poor."""
+    draw = random.Random(8)
+    texts = [(i, _prose(draw, 30, "abcdefghij")) for i in range(2000)]
+    docs = spark.createDataFrame([(i, t if i % 10 else t.upper()) for i, t in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(2000) if i % 10 in (0, 3)], "doc_id long, quality int")
+    got = quality_ranking.ranked(docs, labels).collect()
+    assert sum((r.score >= quality_ranking.GOOD_FROM) == bool(r.doc_id % 10) for r in got) > 0.95 * len(got)
+
+
+def test_long_labelled_texts_teach_too(labelled):
+    docs, labels = labelled
+    sample = functools.partial(quality_ranking.labelled_sample, docs.withColumn("label", F.lit("clash")), labels, "quality")
+    texts, good = sample(max_bytes=1)
+    assert len(texts) == 800 and good.sum() == 600
+    texts, good = sample(max_bytes=1, total_bytes=20_000)
+    assert 0 < good.sum() < 200 and len(good) > good.sum() and sum(len(t.as_py()) for t in texts) <= 20_000
+    texts, good = sample(max_bytes=1, total_bytes=0)
+    assert sorted(good) == [False, True]
+
+
 def test_toxicity_is_learned(labelled):
     docs, labels = labelled
     languages = language_id.train({})
@@ -292,3 +313,15 @@ def test_pipeline_stages(spark, docs, none, scratch):
             assert kept.columns == table.columns
     docs.write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).columns == [*docs.columns, "copy"]
+
+
+def test_stages_keep_columns_that_share_names_with_their_own(spark, docs, scratch):
+    benchmark = spark.createDataFrame([(1, "nothing of the kind is in the corpus")], "item_id long, text string")
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    names = ["first", "score", "lang_pred", "n_words", "n_removed", "kept_text", "kept_sha256", "benchmark_items", "label", "row", "others", "id", "hash", "a.b"]
+    kept = docs.select("*", *[F.concat(F.lit(f"{n} of "), F.coalesce("doc_id", F.lit(0))).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES:
+        before, kept = kept, stage(spark, kept, scratch)
+        assert kept.columns[: len(before.columns)] == before.columns
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n} of {r.doc_id or 0}" for r in rows for n in names)
