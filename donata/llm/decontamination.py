@@ -6,7 +6,7 @@ most e edits, the two share at least n + 1 - q * (e + 1) runs of q characters, a
 the matching runs lie close to one diagonal: their offsets in text and item differ
 by about the same number. So each task counts shared runs in overlapping bands of
 diagonals, keeps the bands that reach the bound, and aligns only those, within the
-band, to know the edits.
+band, to know the edits. Items of a few words are looked for as they are.
 
 The benchmark goes to every task in blocks of limited size; a larger benchmark
 takes more passes over the texts.
@@ -30,7 +30,7 @@ from donata.llm.tables import documents, extended, packed, unpacked
 Q = 10
 #: Edits allowed, as a share of an item's characters.
 EDIT_SHARE = 0.08
-#: Items with fewer letters, digits and spaces are too common to prove anything.
+#: Items with fewer letters, digits and spaces are too short for edits: they count where a text holds their exact words.
 MIN_CHARS = 20
 #: Text bytes of the items that go to every task at once.
 BLOCK_BYTES = 8 << 20
@@ -83,9 +83,13 @@ def _runs(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class _Index:
-    """The runs of a block of items, sorted by hash."""
+    """The runs of a block of items, sorted by hash, and the words of short items by their first one.
+
+    Owners count the long items first, then the short ones.
+    """
 
     ids: list
+    short: dict[str, list[tuple[list[str], int]]]
     items: list[np.ndarray]
     lengths: np.ndarray
     budgets: np.ndarray
@@ -97,12 +101,22 @@ class _Index:
     maybe: np.ndarray
 
 
+def _words(codes: np.ndarray) -> list[str]:
+    """The words of a folded text."""
+    return codes.astype("<u4").tobytes().decode("utf-32-le", errors="surrogatepass").split()
+
+
 def build_index(ids: list, texts: list[str]) -> _Index:
-    """Runs of every item long enough to be told from chance."""
+    """Runs of every item that is long enough for edits, and words of the others."""
     codes, begins = folded(*ta.utf8_bytes(pa.array(texts, pa.large_string())))
     pairs = [(i, codes[a:b]) for i, a, b in zip(ids, begins[:-1], begins[1:], strict=True)]
+    brief = [(i, _words(t)) for i, t in pairs if len(t) < MIN_CHARS]
     pairs = [(i, t[: len(t) - int(t[-1:].tolist() == [32])]) for i, t in pairs if len(t) >= MIN_CHARS]
     items = [t for _, t in pairs]
+    brief = [(i, words) for i, words in brief if words]
+    short: dict[str, list[tuple[list[str], int]]] = {}
+    for owner, (_, words) in enumerate(brief, len(items)):
+        short.setdefault(words[0], []).append((words, owner))
     lengths = np.array([len(t) for t in items], np.int64)
     budgets = np.minimum((lengths * EDIT_SHARE).astype(np.int64), lengths // Q - 1)
     runs = [_runs(t) for t in items]
@@ -113,7 +127,7 @@ def build_index(ids: list, texts: list[str]) -> _Index:
     distinct, first = np.unique(hashes[order], return_index=True)
     maybe = np.zeros(1 << 22, bool)
     maybe[distinct >> np.uint32(10)] = True
-    return _Index([i for i, _ in pairs], items, lengths, budgets, lengths + 1 - Q * (budgets + 1), distinct, np.append(first, len(order)), owners[order], places[order], maybe)
+    return _Index([i for i, _ in pairs + brief], short, items, lengths, budgets, lengths + 1 - Q * (budgets + 1), distinct, np.append(first, len(order)), owners[order], places[order], maybe)
 
 
 def _bands(index: _Index, codes: np.ndarray, begins: np.ndarray) -> list[tuple[int, int, int]]:
@@ -175,9 +189,15 @@ def items_in(index: _Index, data: np.ndarray, offsets: np.ndarray) -> list[list]
     """For each text the ids of the items that it holds within their edit budgets."""
     found: list[set] = [set() for _ in offsets[1:]]
     first = 0
-    while index.items and first < len(found):
+    while index.ids and first < len(found):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _SLICE, side="right")) - 1)
         codes, begins = folded(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        for text in range(last - first) if index.short else ():
+            words = _words(codes[begins[text] : begins[text + 1]])
+            for at, word in enumerate(words):
+                for item, owner in index.short.get(word, ()):
+                    if words[at : at + len(item)] == item:
+                        found[first + text].add(owner)
         for text, owner, band in _bands(index, codes, begins):
             if owner not in found[first + text]:
                 item, budget = index.items[owner], int(index.budgets[owner])
@@ -209,8 +229,9 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``benchmark_items``, an array of the ``item_id`` of every item that the text holds.
 
     The array is empty for clean, null and empty texts, and if the benchmark is
-    empty. Items that are null or shorter than ``MIN_CHARS`` are passed over. A
-    repeated item is listed once for each id. A ``benchmark_items`` column is replaced.
+    empty. Items without a letter or digit are passed over; those shorter than
+    ``MIN_CHARS`` have to be there word for word. A repeated item is listed once for
+    each id. A ``benchmark_items`` column is replaced.
     """
     return unpacked(_with_items(packed(docs), benchmark), "benchmark_items")
 

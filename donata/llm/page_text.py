@@ -1,20 +1,20 @@
 """Main text of web pages by minimum-cut labelling of their text blocks.
 
 A page is cut into blocks at its block-level tags. A linear classifier scores each
-block from the elements around it, their class and id names, its share of link text
-and its length: positive for content, negative for menus, adverts, comments and
-other boilerplate. Alone it errs on short or unusual blocks, so the labels are
-chosen together: each block is tied to content or boilerplate by its score, and to
-its neighbour in the page and its nearest earlier sibling in the document tree by
-smoothness edges. The minimum cut between the two sides, found by maximum flow,
-gives the labelling of least total cost.
+block from its length, its punctuation, its share of link text, the elements around
+it and their class and id names: positive for content, negative for menus, adverts,
+comments and other boilerplate. Alone it errs on headings, captions, prices and other
+short blocks, so the labels are chosen together: each block is tied to content or
+boilerplate by its score, strongly to its siblings in the document tree, and weakly to
+its neighbour in the page. The minimum cut between the two sides, found by maximum
+flow, gives the labelling of least total cost.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from donata.llm import text_arrays as ta
 from donata.llm.tables import extended, packed, unpacked
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/a-zA-Z!?][^>]*>""", re.DOTALL)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+#: Tags of one page whose quotes never close, after which quotes are no longer heeded: each one costs a look at the rest of the page.
+_BROKEN_TAGS = 16
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -39,16 +42,23 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 _ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 #: What each element around a block adds to its score.
-_TAG_SCORES = {"article": 4.0, "main": 4.0, "nav": -8.0, "aside": -8.0, "footer": -8.0, "menu": -8.0, "dialog": -8.0, "header": -6.0, "form": -6.0}
+_TAG_SCORES = {"article": 2.0, "main": 2.0, "nav": -4.0, "aside": -4.0, "footer": -4.0, "menu": -4.0, "dialog": -4.0, "header": -3.0, "form": -3.0}
 #: Names that tell what an element is for, and what they add.
 _NAME_SCORES = {
-    -8.0: "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu breadcrumb breadcrumbs "
+    -4.0: "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu breadcrumb breadcrumbs "
     "pagination footer header masthead contentinfo complementary comment comments commentlist disqus respond replies reply discussion notice notices alert cookie "
     "cookies consent gdpr popup modal overlay newsletter subscribe signup login share sharing social related recommended widget toolbar search hidden",
-    2.0: "article content post entry story main text body",
+    1.0: "article content post entry story main text body",
 }
 _NAME_SCORE = {name: score for score, names in _NAME_SCORES.items() for name in names.split()}
-_NEIGHBOUR, _SIBLING = 0.4, 0.4
+#: What it costs to part a block from its neighbour in the page, and from its nearest earlier sibling.
+_NEIGHBOUR, _SIBLING = 0.2, 1.2
+_SENTENCE = re.compile(r"[.!?;:,\u2026\u3002](?:\s|$)")
+
+
+def _shape_score(text: str, linked: int) -> float:
+    """What a block's own text tells: sentences and length speak for content, links against it."""
+    return -0.3 + min(len(text), 200) / 200 + 0.5 * bool(_SENTENCE.search(text)) - 3.0 * linked / len(text)
 
 
 def _named_score(attributes: str) -> float:
@@ -63,20 +73,50 @@ def _named_score(attributes: str) -> float:
     return low or high
 
 
-def text_blocks(page: str) -> list[tuple[str, float, int]]:
-    """Text, classifier score and parent element of each block of a page, in page order."""
+def _markup(page: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start, end and match of each tag, comment (no match) and declaration (no match), in time linear in the page.
+
+    A caller that skips a part of the page sends the place to go on from.
+    """
+    at, last, broken = 0, page.rfind(">"), 0
+    while True:
+        start = page.find("<", at)
+        if start < 0:
+            return
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at, tag = (end + 3 if end >= 0 else len(page)), None
+        elif start > last:
+            return
+        elif page[start + 1].isalpha() or page[start + 1] in "/!?":
+            tag = _TAG.match(page, start) if broken < _BROKEN_TAGS else None
+            if tag is None and (page[start + 1].isalpha() or page[start + 2 : start + 3].isalpha()):
+                broken += 1
+                tag = _PLAIN_TAG.match(page, start)
+            at = tag.end() if tag else page.find(">", start) + 1
+        else:
+            at = start + 1
+            continue
+        at = (yield start, at, tag) or at
+
+
+def text_blocks(page: str) -> list[tuple[str, float, tuple[int, int]]]:
+    """Text, classifier score, and element and parent element of each block of a page, in page order."""
     blocks, parts, linked, elements = [], [], 0, 0
-    stack = [("", 0.0, 0, False)]  # name, score so far, number, whether in a link
-    at, end = 0, len(page)
+    # Elements around the current place: name, score so far, number, whether in a link, and place of the block-level one.
+    stack = [("", 0.0, 0, False, 0)]
+    opened = Counter()
+    end = len(page)
     never_ended = set()  # silent elements without an end tag in the rest of the page
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, score, parent, _ = next(e for e in reversed(stack) if e[0] not in _INLINE)
-            shape = 0.5 + min(len(text), 200) / 200 - 3.0 * linked / len(text)
-            blocks.append((text, score + shape, parent))
+            inner = stack[-1][4]
+            _, score, element, _, _ = stack[inner]
+            parent = stack[stack[max(inner - 1, 0)][4]][2]
+            blocks.append((text, score + _shape_score(text, linked), (element, parent)))
         parts.clear()
         linked = 0
 
@@ -87,25 +127,30 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
             parts.append(text)
             linked += len(text.strip()) if stack[-1][3] else 0
 
-    while at < end:
-        mark = _MARKUP.search(page, at)
-        if mark is None:
+    def leave(place: int) -> None:
+        opened.subtract(e[0] for e in stack[place:])
+        del stack[place:]
+
+    marks, at, skip_to = _markup(page), 0, None
+    while True:
+        try:
+            start, after, tag = marks.send(skip_to)
+        except StopIteration:
             add(page[at:])
             break
-        add(page[at : mark.start()])
-        at = mark.end()
-        closing, name, attributes = mark.groups()
-        if name is None:
+        add(page[at:start])
+        at, skip_to = after, None
+        if tag is None:
             continue
+        closing, name, attributes = tag.groups()
         name = name.lower()
         if name not in _INLINE:
             close_block()
         elif name == "br":
             parts.append(" ")
         if closing:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if place:
-                del stack[place:]
+            if opened[name] > 0:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
         elif name in _SILENT and not attributes.endswith("/"):
             if name not in never_ended:
                 slash = "/?" if name in _ENDED_BY_NEXT else "/"
@@ -115,22 +160,26 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
                     at = end if name in _TO_THE_END else at
                 elif finish[0][1] == "/":
                     at = finish.end()
+                skip_to = at
         elif name not in _VOID:
             ends = _ENDS_ITSELF.get(name, {"p"} if name not in _INLINE else ())
             while len(stack) > 1 and ends:
-                place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in _INLINE), 0)
+                place = stack[-1][4]
                 if not place or stack[place][0] not in ends:
                     break
-                del stack[place:]
+                leave(place)
             elements += 1
             above = stack[-1]
             own = _TAG_SCORES.get(name, 0.0) + (_named_score(attributes) if attributes and name not in ("html", "body") else 0.0)
             before = above[1]
-            if name in ("article", "main") and before > -7:
+            if name in ("article", "main") and before > -3.5:
                 before = 0.0  # a form or header around the whole article says nothing about it
-            elif name == "header" and before >= 4:
-                own += 5.0  # an article's own header holds its title
-            stack.append((name, min(before, 6.0) + own, elements, above[3] or name == "a"))
+            elif name == "header" and before >= 2:
+                own += 2.5  # an article's own header holds its title
+            elif own < 0:
+                before = min(before, 0.0)  # an advert in an article is no part of it
+            stack.append((name, min(before, 3.0) + own, elements, above[3] or name == "a", above[4] if name in _INLINE else len(stack)))
+            opened[name] += 1
     close_block()
     return blocks
 
@@ -158,19 +207,37 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                 pull[other] += weight if side[node] else -weight
                 waiting.append(other)
             links[node] = {}
-    open_nodes = [i for i in range(n) if side[i] is None]
-    if open_nodes:
+    for group in _groups([i for i in range(n) if side[i] is None], links):
+        if len({pull[i] > 0 for i in group}) == 1:
+            side_of_all = pull[group[0]] > 0
+            for i in group:
+                side[i] = side_of_all
+            continue
         source, sink = n, n + 1
-        room: dict[int, dict[int, float]] = {i: dict(links[i]) for i in open_nodes} | {source: {}, sink: {}}
-        for i in open_nodes:
+        room: dict[int, dict[int, float]] = {i: dict(links[i]) for i in group} | {source: {}, sink: {}}
+        for i in group:
             room[source][i], room[i][source] = max(pull[i], 0.0), 0.0
             room[i][sink], room[sink][i] = max(-pull[i], 0.0), 0.0
         reached = _fill(room, source, sink)
-        for i in open_nodes:
+        for i in group:
             side[i] = i in reached
     return [bool(s) for s in side]
 
 
+def _groups(nodes: list[int], links: list[dict[int, float]]) -> Iterator[list[int]]:
+    """The nodes that edges still connect, group by group."""
+    seen = set()
+    for first in nodes:
+        if first not in seen:
+            seen.add(first)
+            group = [first]
+            for node in group:
+                new = [other for other in links[node] if other not in seen]
+                seen.update(new)
+                group += new
+            yield group
+
+
 def _fill(room: dict[int, dict[int, float]], source: int, sink: int) -> dict[int, int]:
     """Push flow along shortest paths until none is left; return what the source still reaches."""
     while True:
@@ -198,10 +265,11 @@ def main_text(page: str) -> str:
     """The content blocks of a page, one per line."""
     blocks = text_blocks(page)
     edges, latest = [(i, i + 1, _NEIGHBOUR) for i in range(len(blocks) - 1)], {}
-    for i, (_, _, parent) in enumerate(blocks):
-        if parent in latest:
-            edges.append((latest[parent], i, _SIBLING))
-        latest[parent] = i
+    for i, (_, _, around) in enumerate(blocks):
+        before = next((latest[e] for e in around if e in latest), None)
+        if before is not None:
+            edges.append((before, i, _SIBLING))
+        latest.update(dict.fromkeys(around, i))
     chosen = minimum_cut([score for _, score, _ in blocks], edges)
     return "\n".join(text for (text, _, _), keep in zip(blocks, chosen, strict=True) if keep)
 

@@ -178,6 +178,15 @@ def test_benchmark_items_with_a_few_edits_are_found(spark, docs, rows):
     assert decontamination.without_benchmark(docs, benchmark).count() == len(rows)
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "What is  Zq?"), (2, "zq"), (3, "?!"), (4, None), (5, "a question of more than twenty characters")]
+    texts = {10: "So: WHAT is zq -- tell me", 11: "what is zqx", 12: "what is", 13: "zq", 14: None, 15: "", 16: "?!", 17: "is what zq. What\nis\tzq"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for part in (items, items[:4]):
+        got = decontamination.with_benchmark_items(docs, spark.createDataFrame(part, "item_id long, text string")).collect()
+        assert {r.doc_id: r.benchmark_items for r in got if r.benchmark_items} == {10: [1, 2], 13: [2], 17: [1, 2]}
+
+
 def test_alignment_counts_edits():
     import numpy as np
 

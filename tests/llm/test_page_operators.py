@@ -4,6 +4,7 @@ import base64
 import hashlib
 import itertools
 import random
+import time
 
 import pytest
 
@@ -34,6 +35,28 @@ def test_a_script_left_open_hides_the_rest():
     assert page_text.main_text("<p>Some text of the page.<script>let a = 1 <p>More text.") == "Some text of the page."
 
 
+# A made-up page whose elements have no telling names or tags.
+UNNAMED = """<body><div class=k1><div>Sections</div><div><a href=/>Home</a></div><div><a href=/n>News of the day</a></div><div><a href=/s>Sport</a></div></div>
+<div class=k2><h1>The bridge is open again</h1><div>After two years of work the old bridge is open, and the town came out to walk across it.</div>
+<div>By our reporter</div><div>"I was the first one over," said a baker, who had closed his shop for the morning, as most others in the street had.</div></div>
+<div class=k3><div><a href=/b>Great shoes for every road</a></div><div>Only 9.99, this week!</div><div><a href=/c>See all the colours</a></div><div><a href=/d>Buy now</a></div></div></body>"""
+
+
+def test_the_cut_decides_where_names_do_not_tell(monkeypatch):
+    lines = page_text.main_text(UNNAMED).split("\n")
+    assert [x.split()[0] for x in lines] == ["The", "After", "By", '"I']
+    monkeypatch.setattr(page_text, "minimum_cut", lambda scores, edges: [s > 0 for s in scores])
+    alone = page_text.main_text(UNNAMED)
+    assert "9.99" in alone and "By our reporter" not in alone
+
+
+@pytest.mark.parametrize("piece", ["a <b ", 'a <b "x>" ', "a <b '>", "<b>x<hr>", "x</i><div>", "<svg>", "<p", "<!-", "<a href=x>y</a>"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    page_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_cut_is_minimal():
     draw = random.Random(9)
     for _ in range(200):
