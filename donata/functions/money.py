@@ -9,7 +9,8 @@ are exact in any order up to 2**53, about 90 trillion currency units. The total
 divided once at the end, which gives the double nearest to the decimal total.
 
 Finer and larger amounts are kept as they are and add to the sum like any double.
-Amounts that are no finite number (NaN, infinity) count as NULL. ``scale`` is the
+NaN and infinity make the total so too, as does an amount beyond 1e306, which has no
+double in minor units. ``scale`` is the
 number of decimals that make a minor unit (2 for cents); with ``scale=None`` the
 amounts are summed as plain doubles.
 """
@@ -28,7 +29,7 @@ def minor_units(amount: Column | str, scale: int = 2) -> Column:
     """Amount in minor units as a double, whole unless the amount is finer; NULL if missing."""
     units = _col(amount) * F.lit(float(10**scale))
     whole = F.abs(units - F.rint(units)) <= F.abs(units) * F.lit(1e-12)
-    return F.when(F.abs(units) < F.lit(float("inf")), F.when(whole, F.rint(units)).otherwise(units))
+    return F.when(whole, F.rint(units)).otherwise(units)
 
 
 def from_minor_units(units: Column | str, scale: int = 2) -> Column:

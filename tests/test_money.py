@@ -1,3 +1,5 @@
+import math
+
 from donata.functions.money import money_sum
 from pyspark.sql import functions as F
 
@@ -10,10 +12,15 @@ def test_cents_sum_is_exact_and_null_aware(spark):
 
 
 def test_large_and_fine_amounts_stay_in_the_sum(spark):
-    groups = {"big": [1e17, 5.0], "fine": [0.004, 0.004], "many": [9e16] * 3, "odd": [float("nan"), float("inf"), 1.5]}
+    groups = {"big": [1e17, 5.0], "fine": [0.004, 0.004], "many": [9e16] * 3, "endless": [float("inf"), 1.5]}
     df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, amount double")
     got = dict(df.groupBy("k").agg(money_sum("amount").alias("s")).collect())
-    assert got == {"big": 1e17 + 5.0, "fine": 0.008, "many": 2.7e17, "odd": 1.5}
+    assert got == {"big": 1e17 + 5.0, "fine": 0.008, "many": 2.7e17, "endless": float("inf")}
+
+
+def test_a_total_with_an_undefined_amount_is_undefined(spark):
+    df = spark.createDataFrame([(float("nan"),), (1.5,)], "amount double")
+    assert math.isnan(df.agg(money_sum("amount")).first()[0])
 
 
 def test_total_is_independent_of_partitioning(spark):
