@@ -9,10 +9,11 @@ more than one row per task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donata.functions.money import count_and_amount, from_minor_units, minor_units, money_sum
+from donata.functions.text import trimmed_or_null
 from donata.functions.timeparse import completion_time, with_completion_time
 
 
@@ -218,3 +219,23 @@ def repeat_donors(
         )
         .where(F.col("days") >= 2)
     )
+
+
+def charity_payouts(donations: DataFrame) -> DataFrame:
+    """Each charity's account by calendar month: what comes in, the debt carried in, and what is paid out.
+
+    Refunds are negative amounts. A month that ends below zero pays nothing and leaves its
+    debt to the charity's next month with rows. Exact repeats count once; rows without a
+    time, an amount or a charity are left out. Names differ by neither case nor outer white
+    space. The debt after a month is how far the running total lies below its highest
+    point so far, or below zero, so one ordered pass over the months settles all of them.
+    """
+    named = donations.distinct().withColumn("charity", F.lower(trimmed_or_null("charityName")))
+    timed = with_completion_time(named.where("charity is not null and amount is not null")).where("__ts is not null")
+    months = timed.groupBy("charity", F.trunc("__ts", "month").alias("month")).agg(F.rint(F.sum(minor_units("amount"))).alias("net"))
+    by_month = Window.partitionBy("charity").orderBy("month")
+    totals = months.withColumn("total", F.sum("net").over(by_month))
+    debts = totals.withColumn("debt", F.col("total") - F.greatest(F.lit(0.0), F.max("total").over(by_month)))
+    carried = F.coalesce(F.lag("debt").over(by_month), F.lit(0.0))
+    settled = debts.withColumn("carried_in", carried).withColumn("payout", F.greatest(F.lit(0.0), F.col("net") + F.col("carried_in")))
+    return settled.select("charity", "month", *[from_minor_units(c).alias(c) for c in ("net", "carried_in", "payout")])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donata.operators import landing, quality, ranking, sketches, taxonomy, timeseries, totals
+from donata.operators import donors, landing, quality, ranking, sketches, taxonomy, timeseries, totals
 from donata.functions.timeparse import completion_date, completion_hour
 from donata.operators.profile import profile_columns as _profile
 from donata.plans import storage
@@ -288,6 +288,24 @@ def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.unusual_hours(donations(spark, tables_dir))
 
 
+def forecast_hourly_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected donations per hour of the coming week, and of the last known week to prove the method."""
+    return timeseries.forecast_hourly_donations(donations(spark, tables_dir))
+
+
+def charity_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each charity's monthly payout, debts from refunds carried into later months."""
+    return totals.charity_payouts(donations(spark, tables_dir))
+
+
+def donor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every donor scored by how recently, how often and how much they gave."""
+    path = fresh_dir(spark, "donor-giving")
+    giving = donors.donor_giving(donations(spark, tables_dir))
+    giving.write.parquet(path)
+    return donors.donor_segments(spark.read.schema(giving.schema).parquet(path))
+
+
 # Sketches -----------------------------------------------------------------
 
 
@@ -416,6 +434,11 @@ def clean_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.store_clean_donations(donations(spark, tables_dir), category_groups(spark, tables_dir), path)
 
 
+def donor_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every donor's yearly receipts to storage; return what was written."""
+    return storage.store_donor_receipts(donations(spark, tables_dir), fresh_dir(spark, "donor-receipts"))
+
+
 def export_category_totals_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write category totals as JSON Lines; return what was written."""
     return storage.export_category_totals_json(

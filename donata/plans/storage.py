@@ -2,6 +2,7 @@
 
 * ``write_hourly_totals``  - hourly totals stored partitioned by date; a rerun
   replaces only the dates it recomputes (dynamic partition overwrite).
+* ``store_donor_receipts`` - yearly receipts of every donor, by year.
 * ``store_clean_donations`` - the clean donations table.
 * ``export_category_totals_json`` - category totals as JSON Lines files.
 * ``ingest_donation_json`` - valid landed records into a table partitioned by
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from donata.functions.timeparse import completion_date
 from donata.operators.cleaning import clean_donations
+from donata.operators.donors import donor_receipts
 from donata.operators.landing import split_landed_lines
 from donata.operators.totals import category_totals, hourly_totals
 from donata.plans.versions import VersionedTable
@@ -138,6 +140,19 @@ def write_hourly_totals(donations: DataFrame, path: str) -> DataFrame:
     return read_hourly_totals(donations.sparkSession, path)
 
 
+def store_donor_receipts(donations: DataFrame, path: str) -> DataFrame:
+    """Store every donor's yearly receipts by year; a rerun replaces the receipts of the years that it finds."""
+    receipts = donor_receipts(donations)
+    (
+        receipts.hint("rebalance", "year")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year")
+        .parquet(path)
+    )
+    return donations.sparkSession.read.schema(receipts.schema).parquet(path).select(*receipts.columns)
+
+
 def store_clean_donations(donations: DataFrame, taxonomy: DataFrame, path: str) -> DataFrame:
     """Store the clean donations as a table at ``path``; a rerun replaces its rows."""
     rows = clean_donations(donations, taxonomy)

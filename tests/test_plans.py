@@ -29,7 +29,7 @@ REPORTS = [
         "donations", "landing_lines", "category_groups", "write_hourly_totals",
         "export_category_totals_json", "ingest_donation_json", "hourly_totals_upsert",
         "donation_report_run", "clean_donations", "compact_hourly_totals_store", "current_donations",
-        "repair_quarantined_lines",
+        "repair_quarantined_lines", "donor_receipts", "donor_segments",
     }
 ]
 
