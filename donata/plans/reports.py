@@ -461,7 +461,7 @@ def repair_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a table with the current record of every id: merge the first half of the landing days, then the rest."""
     lines, store = landing_lines(spark, tables_dir), fresh_dir(spark, "current-donations")
-    later = F.coalesce(landing.arrival_date() > F.lit(_landing_day(lines, 0.5)).cast("date"), F.lit(False))
+    later = F.coalesce(landing.arrival_date() > F.lit(landing.landing_day_at(lines, 0.5)).cast("date"), F.lit(False))
     merge_current_donations(lines.where(~later), store)
     return merge_current_donations(lines.where(later), store)
 
@@ -469,7 +469,7 @@ def current_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep stored hourly totals current: merge the first half of the landing days, then the rest."""
     lines, store = landing_lines(spark, tables_dir), fresh_dir(spark, "hourly-upsert")
-    middle = _landing_day(lines, 0.5)
+    middle = landing.landing_day_at(lines, 0.5)
     if middle is not None:
         upsert_hourly_totals(lines, store, through_day=middle)
     return upsert_hourly_totals(lines, store)
@@ -481,20 +481,13 @@ def compact_hourly_totals_store(spark: SparkSession, tables_dir: str) -> DataFra
     The store is filled in two runs, as objects land, and compacted after each.
     """
     lines, store = landing_lines(spark, tables_dir), HourlyTotalsStore(spark, fresh_dir(spark, "hourly-store"))
-    store.merge(lines, through_day=_landing_day(lines, 0.9))
+    store.merge(lines, through_day=landing.landing_day_at(lines, 0.9))
     store.compact(keep=7)
     store.merge(lines)
     store.compact(keep=7)
     return store.versions()
 
 
-def _landing_day(lines: DataFrame, share: float) -> str | None:
-    """The landing day that lies ``share`` of the way from the first to the last; None without lines."""
-    day = F.unix_date(landing.arrival_date())
-    found = lines.agg(F.date_from_unix_date((F.min(day) + share * (F.max(day) - F.min(day))).cast("int"))).first()[0]
-    return found.isoformat() if found else None
-
-
 def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch job over the landing log; returns category totals."""
     return run_donation_report(
