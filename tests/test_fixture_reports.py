@@ -7,6 +7,7 @@ import pytest
 from donata.operators.profile import profile_columns
 from donata.operators.ranking import leading_category
 from donata.operators.totals import category_totals, hourly_totals, hourly_totals_for_category
+from donata.plans import reports
 from donata.sources.tables import DONATIONS_SCHEMA, TAXONOMY_SCHEMA
 from donata.sources.views import register_view, select_by_value
 
@@ -102,3 +103,14 @@ def test_profile_of_one_and_no_rows(spark):
     none = spark.createDataFrame([], DONATIONS_SCHEMA)
     rows = profile_columns(none).collect()
     assert len(rows) == 7 and all(r["count"] == 0 and r.mean is None and r.min_text is None for r in rows)
+
+
+def test_counts_and_preview_from_a_folder_of_tables(spark, scratch):
+    """Thirty made-up gifts in 25 hours: the preview stops after the first twenty hours."""
+    rows = [(i if i % 10 else None, "C", "A", f"2023-03-{4 + h // 24:02} {h % 24:02}:10:00", 1.5, "Ada", "Quill") for i, h in enumerate([*range(25), 0, 0, 3, 24, 24])]
+    spark.createDataFrame([*rows, (99, None, None, "nope", None, None, None)], DONATIONS_SCHEMA).write.parquet(f"{scratch}/donations.parquet")
+    assert [tuple(r) for r in reports.count_rows(spark, scratch).collect()] == [(31,)]
+    first, day = (None, None, 1, None), dt.date(2023, 3, 4)
+    counts = {0: (2, 4.5), 3: (2, 3.0), 10: (0, 1.5)}
+    expected = [first] + [(day, h, *counts.get(h, (1, 1.5))) for h in range(19)]
+    assert [tuple(r) for r in reports.preview_hourly_totals(spark, scratch).collect()] == expected
