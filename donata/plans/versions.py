@@ -3,7 +3,7 @@
 A job that changes a stored table must not leave it half changed when it fails, nor
 overwrite rows that it is still reading. Each change therefore writes a complete new
 ``version=<n>`` folder beside the others. A version counts once Spark has finished
-its job and marked the folder; what a failed run left behind is written over.
+its job and marked the folder; what a failed run left behind is passed over.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ class VersionedTable:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _numbers(self, pattern: str) -> list[int]:
+        """Version numbers of the paths that match, lowest first."""
+        path, files = self._hadoop(pattern)
+        found = files.globStatus(path) or []
+        return sorted(int(m[1]) for f in found if (m := re.search(r"/version=(\d+)(?:/_SUCCESS)?$", f.getPath().toString())))
+
     def versions(self) -> list[int]:
         """Numbers of the finished versions, oldest first."""
-        pattern, files = self._hadoop("version=*/_SUCCESS")
-        marks = files.globStatus(pattern) or []
-        return sorted(int(re.search(r"version=(\d+)/_SUCCESS$", m.getPath().toString())[1]) for m in marks)
+        return self._numbers("version=*/_SUCCESS")
 
     def read(self) -> DataFrame:
         """The rows of the newest version; none if there is no version yet."""
@@ -41,8 +45,8 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Store ``rows``, which may be derived from the current version, as the next one."""
-        number = max(self.versions(), default=0) + 1
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/version={number}")
+        number = max(self._numbers("version=*"), default=0) + 1
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/version={number}")
         self._written.append(number)
         return number
 
