@@ -27,9 +27,11 @@ from donata.plans.workspace import fresh_dir
 
 #: Records that the dictionary is trained on, at most, the longest of them, and the dictionary's size.
 SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 1 << 15, 1 << 16
+#: Compressed bytes after which a new archive begins. Readers hold one archive at a time.
+ARCHIVE_BYTES = 64 << 20
 #: Marks the frame that holds a dictionary.
 _DICTIONARY_FRAME = 0x184D2A5D
-#: An empty skippable frame. Spark's text writer sets it between records, and decoders pass over it.
+#: An empty skippable frame. Spark's text writer ends each archive with it, and decoders pass over it.
 _SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode()
 _ID = "urn:page:"
 
@@ -71,8 +73,10 @@ def _with_first_page(pages: DataFrame, revisit_from: int) -> DataFrame:
     return rows.join(shared, "digest", "left").select("page_id", "url", "payload", first.alias("first_id"))
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", revisit_from: int = 0) -> None:
-    """Write every row of ``pages`` (``page_id``, ``url``, ``html``) as a WARC record under ``path``, one archive per task.
+def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", revisit_from: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write every row of ``pages`` (``page_id``, ``url``, ``html``) as a WARC record under ``path``.
+
+    An archive takes up to ``archive_bytes`` of records, or one record that is larger.
 
     A null page is an empty payload. Payloads under ``revisit_from`` bytes are never
     shared. Rows that repeat the lowest id of a payload are responses too, as are all
@@ -85,14 +89,22 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
-        head = [struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary]
+        head = struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary
+        archive = lambda frames: pa.record_batch([pa.array([b"".join((head, *frames))], pa.binary())], ["archive"])
+        frames, size = [], 0
         for batch in small_batches(batches):
-            frames = [writer.compress(warc_record(*row, date)) for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            yield pa.record_batch([pa.array(head * bool(frames) + frames, pa.binary())], ["frame"])
-            head = head * (not frames)
-
-    frames = _with_first_page(columns, revisit_from).mapInArrow(compress, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", _SEPARATOR).text(path)
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                frame = writer.compress(warc_record(*row, date))
+                if frames and size + len(frame) > archive_bytes:
+                    yield archive(frames)
+                    frames, size = [], 0
+                frames.append(frame)
+                size += len(frame)
+        if frames:
+            yield archive(frames)
+
+    archives = _with_first_page(columns, revisit_from).mapInArrow(compress, "archive binary")
+    archives.select(F.col("archive").cast("string")).write.option("lineSep", _SEPARATOR).option("maxRecordsPerFile", 1).text(path)
 
 
 def _records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -93,5 +93,8 @@ def test_archives_return_every_page(spark, scratch):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page, len(payload), digest, "response" if page == first else "revisit", None if page == first else first))
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+    web_archive.write_archives(pages.repartition(1), f"{scratch}/small", archive_bytes=300)
+    assert sorted(web_archive.read_archives(spark, f"{scratch}/small").collect(), key=str) == got
+    assert spark.read.format("binaryFile").load(f"{scratch}/small").count() > 3
     web_archive.write_archives(pages.limit(0), f"{scratch}/b")
     assert web_archive.read_archives(spark, f"{scratch}/b").count() == 0
