@@ -194,16 +194,21 @@ def identify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most_b
     return [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], np.where(known, scores, 0)
 
 
-def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 32768) -> dict[str, list[bytes]]:
+def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 32768, languages: int = 128, all_bytes: int = 256 << 20) -> dict[str, list[bytes]]:
     """At most ``per_language`` whole texts of each ``lang``, of ``max_bytes`` on average at most.
 
+    The ``languages`` with the most documents are learned, so a column full of stray
+    labels doesn't swell the model, and share ``all_bytes`` evenly.
     Texts up to ``max_bytes`` come first, chosen by a hash of doc_id. Where a language
     has too few of them, longer ones follow, the shortest first, while their bytes fit;
     a language has one text at least, however long. The counts by language go to every
     task, which thins its own rows before any move; they are far smaller than the
     samples, which the caller holds anyway.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text", F.octet_length("text").alias("size"))
+    common = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
+    learned = [r.lang for r in common.collect()]
+    most = min(per_language * max_bytes, all_bytes // max(1, len(learned)))
+    usable = docs.where(F.col("lang").isin(learned) & F.col("text").isNotNull()).select("doc_id", "lang", "text", F.octet_length("text").alias("size"))
     long = (F.col("size") > max_bytes).alias("long")
     counts = usable.groupBy("lang", long).agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
@@ -212,7 +217,7 @@ def sample_texts(docs: DataFrame, per_language: int = 300, max_bytes: int = 3276
     chosen = usable.select("doc_id", "lang", "size", long).join(F.broadcast(counts), ["lang", "long"]).where(likely | (F.col("n") < 4 * per_language))
     total = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     chosen = chosen.select("doc_id", "lang", "size", F.row_number().over(order).alias("place"), total.alias("total"))
-    chosen = chosen.where((F.col("place") == 1) | (F.col("place") <= per_language) & (F.col("total") <= per_language * max_bytes))
+    chosen = chosen.where((F.col("place") == 1) | (F.col("place") <= per_language) & (F.col("total") <= most))
     keys = ["doc_id", "lang", "size"]
     rows = usable.join(F.broadcast(chosen.select(keys).distinct()), keys, "left_semi").select("lang", "text").collect()
     samples: dict[str, list[bytes]] = {}
