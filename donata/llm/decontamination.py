@@ -8,8 +8,9 @@ by about the same number. So each task counts shared runs in overlapping bands o
 diagonals, keeps the bands that reach the bound, and aligns only those, within the
 band, to know the edits. Items of a few words are looked for as they are.
 
-The benchmark goes to every task in blocks of limited size; a larger benchmark
-takes more passes over the texts.
+The benchmark goes to every task in blocks of limited size. A larger benchmark
+takes more passes over the texts, which are stored in between, so that no task or
+driver holds more than one block.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donata.llm import text_arrays as ta
-from donata.llm.tables import documents, extended, packed, unpacked
+from donata.llm.tables import documents, extended, packed, stored, unpacked
 
 #: Characters that a shared run has.
 Q = 10
@@ -222,6 +223,9 @@ def _with_items(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id").collect()
         index = rows.sparkSession.sparkContext.broadcast(build_index([r.item_id for r in part], [r.text for r in part]))
         rows = rows.mapInArrow(_adding(index), rows.schema)
+        if block + 1 < blocks:
+            rows = stored(rows, "benchmark-block")
+            index.destroy()
     return rows
 
 

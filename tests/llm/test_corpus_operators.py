@@ -131,6 +131,14 @@ def test_long_texts_teach_a_language_without_short_ones(spark):
     assert {lang: sorted(map(len, texts)) for lang, texts in samples.items()} == {"xa": [10, 20, 1500], "xb": [1500, 1600], "xc": [9000]}
 
 
+def test_stray_labels_do_not_swell_the_language_samples(spark):
+    rows = [(i, "x" * 100, lang) for i, lang in enumerate(["xa"] * 9 + ["xb"] * 8 + [f"stray{k}" for k in range(20)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language_id.sample_texts(docs, languages=2, all_bytes=1000)
+    assert {lang: len(texts) for lang, texts in samples.items()} == {"xa": 5, "xb": 5}
+    assert len(language_id.sample_texts(docs)) == 22
+
+
 def test_texts_in_no_labelled_language_are_dropped(spark, docs, rows):
     greek = spark.createDataFrame([(900, "Η γάτα κοιμάται στον ήλιο και τα παιδιά παίζουν στην αυλή.", None, None, None)], SCHEMA)
     kept = {r.doc_id for r in language_id.in_known_language(docs.union(greek)).collect()}
@@ -166,7 +174,7 @@ def test_code_lengths_follow_the_definition():
         assert got[k] == pytest.approx(bits, rel=1e-5)
 
 
-def test_benchmark_items_with_a_few_edits_are_found(spark, docs, rows):
+def test_benchmark_items_with_a_few_edits_are_found(spark, docs, rows, monkeypatch):
     draw = random.Random(5)
     items = [(i, _prose(draw, 30, "mnopqrst")) for i in range(6)] + [(90, None), (91, "short"), (92, "")]
     edited = items[1][1].replace("m", "k", 3).upper()
@@ -176,6 +184,9 @@ def test_benchmark_items_with_a_few_edits_are_found(spark, docs, rows):
     got = {r.doc_id: r.benchmark_items for r in decontamination.with_benchmark_items(more, benchmark).collect()}
     assert {k: v for k, v in got.items() if v} == {900: [0], 901: [1]}
     assert decontamination.without_benchmark(docs, benchmark).count() == len(rows)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    in_blocks = decontamination.with_benchmark_items(more, benchmark).collect()
+    assert {r.doc_id: r.benchmark_items for r in in_blocks} == got
 
 
 def test_short_benchmark_items_are_found_word_for_word(spark):
