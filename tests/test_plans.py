@@ -60,6 +60,15 @@ def test_top_k_limits_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text
 
 
+def test_duplicate_objects_reads_the_lines_once(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(reports.duplicate_objects(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in text
+
+
 def test_taxonomy_is_broadcast(spark, small_dir):
     text = plan_text(reports.label_categories(spark, small_dir))
     assert "BroadcastHashJoin" in text
