@@ -12,8 +12,9 @@ off, neither losing nor repeating a record.
 * ``start_running_totals``  - running count and amount per key (date and hour,
   or category); late records update their old key. Changed keys of each batch
   are written to a change log keyed by batch id (rewriting a batch replaces
-  it, so a replayed batch is not counted twice); ``current_totals`` reads the
-  latest value of each key.
+  it, so a replayed batch is not counted twice). Every so many batches the
+  totals of all keys are stored too; ``current_totals`` starts from the last of
+  these snapshots and reads only the changes after it.
 * ``start_watermarked_hourly_totals`` - hourly totals by completion time that
   are emitted once an hour is older than the lateness bound, dropping records
   that arrive later than that.
@@ -34,12 +35,16 @@ from donata.functions.timeparse import (
     with_completion_time,
 )
 from donata.operators.landing import split_landed_lines
+from donata.plans.versions import VersionedTable
 from donata.sources.json_lines import parse_landed_lines
 from donata.sources.tables import LANDING_SCHEMA
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
+# Batches of running totals from one snapshot of all keys to the next.
+SNAPSHOT_EVERY = 100
+
 
 def landing_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -97,6 +102,7 @@ def start_running_totals(
     changes_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Maintain count and cents per key; write each batch's changed keys to a change log.
 
@@ -104,6 +110,10 @@ def start_running_totals(
     or any record column. Without a watermark every key stays in the state
     store, which is what lets a record arriving weeks late still update its
     hour; the state is one row per key, bounded by the keys, not the records.
+
+    After every ``snapshot_every`` batches the totals of all keys are stored beside
+    the changes. Nothing is removed: changes and snapshots before the last snapshot
+    can be expired by the storage's own retention rule.
     """
     records = with_hour_keys(_stream_records(stream))
     totals = records.groupBy(*keys).agg(
@@ -113,6 +123,10 @@ def start_running_totals(
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         # Rewriting a replayed batch replaces its earlier output.
         changed.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            schema = _log_schema([changed.schema[k] for k in keys])
+            latest = _latest_totals(changed.sparkSession, changes_path, schema)
+            _snapshots(changed.sparkSession, changes_path, schema).replace(latest.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     return _trigger(
         totals.writeStream.outputMode("update")
@@ -122,18 +136,21 @@ def start_running_totals(
     ).start()
 
 
-def current_totals(
-    spark: SparkSession, changes_path: str, keys: list[str], key_types: dict[str, T.DataType]
-) -> DataFrame:
-    """The latest count and amount of every key in a change log."""
-    schema = T.StructType(
-        [T.StructField(k, key_types[k]) for k in keys]
-        + [
-            T.StructField("count", T.LongType()),
-            T.StructField("cents", T.DoubleType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
+def _log_schema(keys: list[T.StructField]) -> T.StructType:
+    figures = {"count": T.LongType(), "cents": T.DoubleType(), "batch_id": T.LongType()}
+    return T.StructType([*keys, *[T.StructField(name, kind) for name, kind in figures.items()]])
+
+
+def _snapshots(spark: SparkSession, changes_path: str, schema: T.StructType) -> VersionedTable:
+    """Stored totals of all keys; ``batch_id`` is the last batch that they include."""
+    # Spark passes over folders with a leading underscore when it reads the changes.
+    return VersionedTable(spark, f"{changes_path}/_snapshots", schema)
+
+
+def _latest_totals(spark: SparkSession, changes_path: str, schema: T.StructType) -> DataFrame:
+    """The latest ``count`` and ``cents`` of every key, from the last snapshot and the changes after it."""
+    snapshot = _snapshots(spark, changes_path, schema).read()
+    through = snapshot.agg(F.max("batch_id")).first()[0]
     try:
         changes = spark.read.schema(schema).parquet(changes_path)
     except AnalysisException as err:
@@ -141,12 +158,20 @@ def current_totals(
             raise
         # Nothing has landed yet: no batch has written a change.
         changes = spark.createDataFrame([], schema)
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct("count", "cents"), "batch_id").alias("__v")
-    )
-    return latest.select(
-        *keys, F.col("__v.count").alias("count"), (F.col("__v.cents") / 100.0).alias("amount")
-    )
+    if through is not None:
+        changes = snapshot.unionByName(changes.where(F.col("batch_id") > through))
+    keys = [name for name in schema.names if name not in ("count", "cents", "batch_id")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct("count", "cents"), "batch_id").alias("__v"))
+    return latest.select(*keys, "__v.*")
+
+
+def current_totals(
+    spark: SparkSession, changes_path: str, keys: list[str], key_types: dict[str, T.DataType]
+) -> DataFrame:
+    """The latest count and amount of every key in a change log."""
+    schema = _log_schema([T.StructField(k, key_types[k]) for k in keys])
+    latest = _latest_totals(spark, changes_path, schema)
+    return latest.select(*keys, "count", (F.col("cents") / 100.0).alias("amount"))
 
 
 def start_watermarked_hourly_totals(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from compare import assert_same_rows
-from donata.operators.totals import hourly_totals
+from donata.operators.totals import category_totals, hourly_totals
 from donata.plans.storage import read_ingested
 from donata.sources.json_lines import landed_records
 from donata.sources.tables import LANDING_SCHEMA, read_landing
@@ -58,6 +58,21 @@ def test_hourly_totals_survive_restart(spark, small_dir, landing, scratch):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_totals_start_from_the_last_snapshot(spark, small_dir, landing, scratch):
+    _write_landing_files(small_dir, landing, 6, last=3)
+    changes, cp = os.path.join(scratch, "changes"), os.path.join(scratch, "cp")
+    run = lambda: start_running_totals(landing_stream(spark, landing, 1), ["charityCategory"], changes, cp, snapshot_every=2).awaitTermination()
+    run()
+    _write_landing_files(small_dir, landing, 6, first=3, last=5)
+    run()
+    got = current_totals(spark, changes, ["charityCategory"], {"charityCategory": T.StringType()})
+    landed = landed_records(spark.read.schema(LANDING_SCHEMA).parquet(landing))
+    expected = category_totals(landed).select("charityCategory", "count", "amount")
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    scans = got._jdf.queryExecution().executedPlan().toString()
+    assert "_snapshots/version=2" in scans and "(batch_id#" in scans and "> 3)" in scans
+
+
 def test_ingest_survives_restart(spark, small_dir, landing, scratch):
     _write_landing_files(small_dir, landing, 4, last=2)
     root, cp = os.path.join(scratch, "landed"), os.path.join(scratch, "cp")
