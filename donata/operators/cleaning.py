clean_donations: shuffle the donations once, by charity

Symptom: clean_donations moved all donations through the shuffle three times: twice to remove repeats and once to join each charity's name and category, about ten times the size of its input.
Evidence: On 0.04 GB of donations (2.5 million rows) it wrote 405 MB and read 406 MB of shuffle data; a filter on NULL charities kept the two removals of repeats from sharing a shuffle.
Fix: Rows are dealt out by charity before repeats are removed, large charities in parts, and that one shuffle also serves the vote on names and the join. Repeats are found by sorting, in the order that the join needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 674 s, shuffle 4.03 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.83 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 337 MB; at 6 GB of input CPU 3235 -> 2847 s, shuffle 24.38 -> 7.54 GB, spill 0.48 -> 0.00 GB, read 7.51 -> 4.95 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 805 -> 440 MB; with hot keys, at 1 GB of input CPU 703 -> 640 s, shuffle 3.93 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.82 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 369 -> 337 MB.

@@ -7,48 +7,72 @@ records carry, so that reports neither split nor mix charities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donata.functions.text import trimmed, trimmed_or_null
 from donata.functions.timeparse import completion_time
 from donata.operators.taxonomy import label_categories
 
-# Rows of one charity that a task joins at most; larger charities are dealt out over several tasks.
+# A charity is dealt out in parts, so that none holds more rows than this, nor more than this share of all rows.
 ROWS_PER_TASK = 1_000_000
+PARTS = 1000
 
 CLEAN_COLUMNS = [
     "id", "charityName", "charityCategory", "majorGroup", "completedAt", "amount", "donorFirstName", "donorLastName",
 ]
 
 
+def _by_charity(donations: DataFrame) -> DataFrame:
+    """Distinct rows with their charity's ``key`` and ``part``; the rows that share both lie in one task.
+
+    Rows without a charity have an empty key. As no key is NULL, joins filter none out, and
+    all readers of these rows share one shuffle.
+    """
+    key = F.coalesce(F.lower(trimmed("charityName")), F.lit(""))
+    keyed = donations.withColumn("key", key)
+    most = donations.agg(F.least(F.lit(ROWS_PER_TASK), F.count("*") / PARTS).alias("most"))
+    counts = keyed.groupBy("key").agg(F.count("*").alias("n")).join(F.broadcast(most))
+    large = counts.where("n > most").select("key", F.ceil(F.col("n") / F.col("most")).cast("int").alias("parts"))
+    # Equal rows get the same part, so each part can drop its own repeats.
+    part = F.pmod(F.hash("id", "dateCompleted", "amount"), F.coalesce("parts", F.lit(1))).alias("part")
+    dealt = keyed.join(F.broadcast(large), "key", "left").select(*donations.columns, part)
+    # The key is as long as the name, so it is taken from the name again instead of being sent along.
+    dealt = dealt.repartition(key, "part").withColumn("key", key)
+    # The order in which repeats are found is the one in which charities are joined, so rows are sorted once.
+    repeats = Window.partitionBy("key", "part", *donations.columns).orderBy("id")
+    return dealt.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+
+
 def _tidied(donations: DataFrame) -> DataFrame:
-    """Distinct rows with trimmed texts, the category's upper-case letter in ``code`` and the charity's ``key``."""
+    """Distinct rows with trimmed texts, the category's upper-case letter in ``code`` and the charity's ``key`` and ``part``."""
     letter = trimmed("charityCategory")
-    return donations.distinct().select(
+    return _by_charity(donations).select(
+        "key",
+        "part",
         "id",
-        "amount",
+        (F.col("amount") + 0.0).alias("amount"),  # -0.0 equals 0.0 and becomes it
         trimmed_or_null("charityName").alias("name"),
         F.when(letter.rlike(r"\A[A-Za-z]\z"), F.upper(letter)).alias("code"),
         completion_time("dateCompleted").alias("completedAt"),
         trimmed_or_null("donorFirstName").alias("donorFirstName"),
         trimmed_or_null("donorLastName").alias("donorLastName"),
-    ).withColumn("key", F.lower("name"))
+    )
 
 
 def charity_majorities(tidied: DataFrame) -> DataFrame:
-    """Per charity ``key``, its ``rows`` and the name and code of most of them; the smallest by code point wins a tie."""
-    votes = tidied.where("key is not null").groupBy("key", "name", "code").agg(F.count("*").alias("n"))
+    """Per charity ``key``, its ``last_part`` and the name and code of most of its rows; the smallest by code point wins a tie."""
+    votes = tidied.groupBy("key", "name", "code").agg(F.count("*").alias("n"), F.max("part").alias("part"))
     ballots = F.array(
         F.struct(F.lit("name").alias("field"), F.col("name").alias("value")),
         F.struct(F.lit("code").alias("field"), F.col("code").alias("value")),
     )
-    counted = votes.select("key", "n", F.inline(ballots)).where("value is not null")
-    counted = counted.groupBy("key", "field", "value").agg(F.sum("n").alias("n"))
+    counted = votes.select("key", "n", "part", F.inline(ballots)).where("value is not null")
+    counted = counted.groupBy("key", "field", "value").agg(F.sum("n").alias("n"), F.max("part").alias("part"))
     first = F.struct(-F.col("n"), "value")
     winner = lambda field: F.min(F.when(F.col("field") == field, first))["value"]
     return counted.groupBy("key").agg(
-        F.sum(F.when(F.col("field") == "name", F.col("n"))).alias("rows"),
+        F.max("part").alias("last_part"),
         winner("name").alias("charityName"),
         winner("code").alias("charityCategory"),
     )
@@ -63,12 +87,7 @@ def clean_donations(donations: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """
     tidied = _tidied(donations)
     charities = charity_majorities(tidied)
-    # A charity with very many rows is joined in parts. Rows without a charity match none and are spread too.
-    parts = F.ceil(F.col("rows") / ROWS_PER_TASK).cast("int")
-    large = charities.where(F.col("rows") > ROWS_PER_TASK).select("key", parts.alias("parts"))
-    parts_of_row = F.when(F.col("key").isNull(), F.lit(1024)).otherwise(F.coalesce("parts", F.lit(1)))
-    rows = tidied.join(F.broadcast(large), "key", "left").withColumn("part", F.pmod(F.hash("id", "completedAt", "amount"), parts_of_row))
-    copies = charities.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    joined = rows.join(copies, ["key", "part"], "left")
-    code = F.when(F.col("key").isNull(), F.col("code")).otherwise(F.col("charityCategory"))
+    copies = charities.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    joined = tidied.join(copies, ["key", "part"], "left")
+    code = F.when(F.col("key") == "", F.col("code")).otherwise(F.col("charityCategory"))
     return label_categories(joined.withColumn("charityCategory", code), taxonomy).select(*CLEAN_COLUMNS)
