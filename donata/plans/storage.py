@@ -141,15 +141,13 @@ def write_hourly_totals(donations: DataFrame, path: str) -> DataFrame:
 
 
 def store_donor_receipts(donations: DataFrame, path: str) -> DataFrame:
-    """Store every donor's yearly receipts by year; a rerun replaces the receipts of the years that it finds."""
+    """Store every donor's yearly receipts by year; a rerun replaces the receipts of the years that it finds.
+
+    Each task writes the receipts that it put together, in one file a year. They hold every
+    gift, so gathering them by year first would move all gifts once more.
+    """
     receipts = donor_receipts(donations)
-    (
-        receipts.hint("rebalance", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
+    receipts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
     return donations.sparkSession.read.schema(receipts.schema).parquet(path).select(*receipts.columns)
 
 
